@@ -1,0 +1,57 @@
+"""Exactly-once outputs of micro-batches.
+
+Every micro-batch writes each of its outputs to a folder of its own
+(``<root>/<name>/batch=<id>/attempt=<uuid>``) and then appends one row to the
+batch log. A replayed batch (after a crash between the write and the stream's
+own commit) writes a new attempt; readers take only the newest committed attempt
+of each batch, so nothing is lost or counted twice and nothing is overwritten.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "name string, batch_id long, path string, committed_at timestamp"
+
+
+class BatchStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_batches"
+
+    def put(self, name: str, df: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (self.spark.createDataFrame([(name, batch_id, path, stamp)], LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.log_path))
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], LOG_SCHEMA)
+            raise
+
+    def paths(self, name: str, before: int | None = None) -> list[str]:
+        """Newest committed attempt of every batch of one output (one path per batch)."""
+        log = self._log().where(F.col("name") == name)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        newest = log.groupBy("batch_id").agg(F.max(F.struct("committed_at", "path")).alias("v"))
+        return [r["path"] for r in newest.select("v.path").collect()]
+
+    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        paths = self.paths(name, before)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
