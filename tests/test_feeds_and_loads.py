@@ -114,3 +114,19 @@ def loads_first_delivery_counts(spark, lines):
     judged = first_delivery_lines(lines)
     return sorted(map(tuple, judged.groupBy("file_name", F.coalesce("reason", F.lit("accepted")).alias("o"))
                       .agg(F.count(F.lit(1)).alias("n")).collect()))
+
+
+def test_csv_feed_round_trip(spark, scratch):
+    from strata.sources.csv import read_feed_csv, split_good_and_bad
+    # Made-up product file: header names differ from the table, padding and a bad cost line.
+    text = ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+            "210,CO-RF-FR-R92B-58,HL Road Frame - Black- 58,,R ,2003-07-01,",
+            "211,CO-RF-FR-R92R-58, HL Road Frame - Red- 58 ,12,R ,2003-07-01,2007-12-28",
+            "212,AC-HE-HL-U509,Sport-100 Helmet,abc,S ,2011-07-01,"]
+    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(f"{scratch}/prd")
+    good, bad = split_good_and_bad(read_feed_csv(spark, f"{scratch}/prd", "crm_prd_info"))
+    rows = {r["prd_id"]: r for r in good.collect()}
+    assert sorted(rows) == [210, 211]
+    assert rows[210]["prd_cost"] is None and rows[210]["prd_line"] == "R " and rows[210]["prd_end_date"] is None
+    assert rows[211]["prd_name"] == " HL Road Frame - Red- 58 "
+    assert [r["line"] for r in bad.collect()] == [text[3]]
