@@ -58,16 +58,9 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime | None = None) -> Da
 
 
 def product_version_order() -> list[Column]:
-    """Order of the versions of one raw product key: start date, id, then content (NULLs first)."""
-    return [
-        parse_iso_date("prd_start_date").asc_nulls_first(),
-        F.col("prd_id").asc_nulls_first(),
-        F.col("prd_name").asc_nulls_first(),
-        F.col("prd_cost").asc_nulls_first(),
-        F.col("prd_line").asc_nulls_first(),
-        F.col("prd_start_date").asc_nulls_first(),
-        F.col("prd_end_date").asc_nulls_first(),
-    ]
+    """Order of the versions of one raw product key (ascending, NULLs first): start, id, then content."""
+    return [parse_iso_date("prd_start_date"), F.col("prd_id"), F.col("prd_name"), F.col("prd_cost"),
+            F.col("prd_line"), F.col("prd_start_date"), F.col("prd_end_date")]
 
 
 def with_rebuilt_end_dates(raw: DataFrame, end_name: str = "_end") -> DataFrame:

@@ -39,12 +39,34 @@ def test_end_dates_from_next_start(spark):
     rows = [("A", 1, dt.date(2011, 7, 1)), ("A", 2, dt.date(2012, 7, 1)), ("B", 3, dt.date(2011, 7, 1)),
             ("B", 4, dt.date(2011, 7, 1)), (None, 5, dt.date(2011, 1, 1)), (None, 6, None)]
     df = spark.createDataFrame(rows, "k string, id int, s date")
-    got = {r["id"]: r["e"] for r in next_start_end_dates(
-        df, ["k"], "s", [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()], "e").collect()}
+    got = {r["id"]: r["e"] for r in next_start_end_dates(df, ["k"], "s", ["s", "id"], "e").collect()}
     assert got == {1: dt.date(2012, 6, 30), 2: None, 3: dt.date(2011, 6, 30), 4: None,
                    6: dt.date(2010, 12, 31), 5: None}
 
 
+def test_end_dates_with_a_hot_key_spread_over_partitions(spark):
+    random.seed(11)
+    base = dt.date(2010, 1, 1)
+    rows = []
+    for i in range(600):
+        key = "HOT" if i % 3 else random.choice(["a", "b", "c", None])
+        start = None if random.random() < 0.05 else base + dt.timedelta(days=random.randint(0, 400))
+        rows.append((key, i, start))
+    df = spark.createDataFrame(rows, "k string, id int, s date")
+    got = {r["id"]: r["e"] for r in next_start_end_dates(df, ["k"], "s", ["s", "id"], "e",
+                                                          num_partitions=7).collect()}
+
+    def sort_key(r):
+        return ((r[2] is not None, r[2] or base), r[1])
+
+    want = {}
+    for key in {r[0] for r in rows}:
+        versions = sorted((r for r in rows if r[0] == key), key=sort_key)
+        for cur, nxt in zip(versions, versions[1:] + [None]):
+            want[cur[1]] = (nxt[2] - dt.timedelta(days=1)) if nxt is not None and nxt[2] is not None else None
+    assert got == want
+
+
 def test_dense_keys_match_a_global_sort(spark):
     random.seed(7)
     rows = [(random.choice([None, 1, 2, 3]), random.choice(["a", "b", None]), i % 13) for i in range(500)]
