@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,19 @@ def run_suite(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
     With ``keep_rows_under``, each check's offending rows are also stored there
     (one folder per check) for review.
     """
-    counted = None
-    for name, check in SUITE.items():
+    def count(name: str) -> tuple[str, int]:
+        check = SUITE[name]
         rows = check(spark, base_dir, as_of=as_of) if name == "check_birth_dates" else check(spark, base_dir)
         if keep_rows_under:
             rows.write.mode("errorifexists").parquet(f"{keep_rows_under.rstrip('/')}/{name}")
             rows = spark.read.parquet(f"{keep_rows_under.rstrip('/')}/{name}")
-        one = rows.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-        counted = one if counted is None else counted.unionByName(one)
-    return counted.withColumn("passed", F.col("violations") == 0)
+        return name, rows.count()
+
+    # The checks are independent Spark jobs; running them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(count, SUITE))
+    report = spark.createDataFrame(counts, "check_name string, violations long")
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def data_quality_report(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,

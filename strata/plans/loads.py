@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,34 @@ class LoadFailed(RuntimeError):
 
 
 class _Step:
-    """Runs table writes of one layer, recording audit rows and continuing past failures."""
+    """Runs the table writes of one layer, recording audit rows and continuing past failures.
 
-    def __init__(self, warehouse: Warehouse, run_id: str, layer: str, resume: bool):
+    Tables queued with ``table`` are written by ``run`` concurrently: each write is
+    its own Spark job, and independent jobs share the cluster instead of queueing.
+    """
+
+    def __init__(self, warehouse: Warehouse, run_id: str, layer: str, resume: bool, parallelism: int = 6):
         self.warehouse, self.run_id, self.layer = warehouse, run_id, layer
         self.done = warehouse.completed(run_id) if resume else {}
         self.audit: list[tuple] = []
         self.written: dict[str, int] = {}
         self.errors: list[str] = []
+        self.pending: list[tuple] = []
+        self.parallelism = parallelism
 
     def table(self, name: str, build: Callable[[], DataFrame], rows_read: Callable[[], int] | None = None,
               partition_by: list[str] | None = None) -> None:
+        self.pending.append((name, build, rows_read, partition_by))
+
+    def run(self) -> None:
+        pending, self.pending = self.pending, []
+        if not pending:
+            return
+        with ThreadPoolExecutor(max_workers=min(self.parallelism, len(pending))) as pool:
+            list(pool.map(lambda args: self._write(*args), pending))
+
+    def _write(self, name: str, build: Callable[[], DataFrame], rows_read: Callable[[], int] | None,
+               partition_by: list[str] | None) -> None:
         start = time.monotonic()
         if (self.layer, name) in self.done:
             self.written[name] = self.done[(self.layer, name)]
@@ -60,6 +78,7 @@ class _Step:
 
     def finish(self) -> None:
         """Append the layer's audit rows, with a layer total row, and raise if any table failed."""
+        self.run()
         ok = all(r[5] == "ok" for r in self.audit)
         total_read = sum(r[3] or 0 for r in self.audit)
         total_written = sum(r[4] or 0 for r in self.audit)
@@ -128,12 +147,11 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """Append-style ingest: typed accepted lines per feed (with file name and line number) and quarantine."""
-    written = {}
-    for feed in RAW_SCHEMAS:
-        written[feed] = warehouse.write(feeds.typed_rows(judged.where(F.col("feed") == feed), feed),
-                                        "bronze", feed, run_id)
-    written["quarantine"] = warehouse.write(quarantined(judged), "bronze", "quarantine", run_id)
-    return written
+    tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed) for feed in RAW_SCHEMAS}
+    tables["quarantine"] = quarantined(judged)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        rows = pool.map(lambda item: warehouse.write(item[1], "bronze", item[0], run_id), tables.items())
+        return dict(zip(tables, rows))
 
 
 def read_layer(warehouse: Warehouse, layer: str, tables: list[str]) -> dict[str, DataFrame]:
@@ -164,6 +182,7 @@ def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], warehouse: W
     step.table("dim_customers", lambda: customers, rows_read=silver["crm_cust_info"].count)
     step.table("dim_products", lambda: gold.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
                rows_read=silver["crm_prd_info"].count)
+    step.run()
     if "dim_products" in step.written and "dim_customers" in step.written:
         # The fact reads the stored dimensions, so its product keys are the published ones.
         step.table("fact_sales", lambda: gold.fact_sales(silver["crm_sales_details"],

@@ -13,6 +13,7 @@ restarted run can tell from the log which tables it already finished.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,9 @@ AUDIT_SCHEMA = ("run_id string, layer string, table_name string, rows_read long,
                 "status string, error string, seconds double, recorded_at timestamp")
 
 
+_CATALOG_LOCK = threading.Lock()
+
+
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -52,8 +56,9 @@ class Warehouse:
         return f"{self.root}/_audit"
 
     def _read_log(self, path: str, schema: str) -> DataFrame:
+        # Every log entry is a folder of its own, so concurrent commits never share a directory.
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{path}/*")
         except Exception as exc:  # no log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
@@ -70,7 +75,8 @@ class Warehouse:
     def append_audit(self, rows: list[tuple]) -> None:
         """Append audit rows (see ``AUDIT_SCHEMA``) to the persistent audit table."""
         if rows:
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+            (self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+             .parquet(f"{self.audit_path}/{uuid.uuid4().hex}"))
 
     # -- layers and tables ------------------------------------------------------------
     def ensure_layers(self) -> None:
@@ -99,15 +105,16 @@ class Warehouse:
     def commit(self, layer: str, table: str, run_id: str, path: str, rows: int) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (self.spark.createDataFrame([(layer, table, run_id, path, rows, stamp)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{uuid.uuid4().hex}"))
         self._register(layer, table, path)
 
     def _register(self, layer: str, table: str, path: str) -> None:
         if not self.register:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+            self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
 
     def completed(self, run_id: str) -> dict[tuple[str, str], int]:
         """Tables the run ``run_id`` committed, with their row counts."""

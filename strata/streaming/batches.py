@@ -32,11 +32,11 @@ class BatchStore:
         df.write.mode("errorifexists").parquet(path)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (self.spark.createDataFrame([(name, batch_id, path, stamp)], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
+         .write.mode("errorifexists").parquet(f"{self.log_path}/{uuid.uuid4().hex}"))
 
     def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], LOG_SCHEMA)
