@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import checks
+from strata.session import scratch_path
+from strata.sources.warehouse import new_run_id
 
 
 SUITE: dict[str, Callable[..., DataFrame]] = {
@@ -54,12 +56,19 @@ def run_suite(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
 
 
 def data_quality_report(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-                        history_path: str | None = None) -> DataFrame:
-    """Violation counts of the whole suite; appended with the run time to ``history_path`` when given."""
-    report = run_suite(spark, base_dir, as_of)
-    if history_path:
-        report.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history_path)
-    return report
+                        quality_root: str | None = None) -> DataFrame:
+    """Violation counts of the whole suite.
+
+    Each run keeps every check's offending rows under ``<quality_root>/rows/<run>/<check>``
+    and appends its report, with the run time, to ``<quality_root>/history``. The
+    root defaults to a folder under the session's shared folder.
+    """
+    root = (quality_root or scratch_path(spark, "quality")).rstrip("/")
+    run_id = new_run_id()
+    report = run_suite(spark, base_dir, as_of, keep_rows_under=f"{root}/rows/{run_id}")
+    stamped = report.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), "*")
+    stamped.coalesce(1).write.mode("errorifexists").parquet(f"{root}/history/{run_id}")
+    return spark.read.parquet(f"{root}/history/{run_id}").select("check_name", "violations", "passed")
 
 
 def _count_sql(name: str, sql: str) -> str:

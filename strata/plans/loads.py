@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold
 from strata.plans.silver import build_silver
-from strata.schemas import FEED_FIELD_COUNTS, RAW_SCHEMAS
+from strata.schemas import FEED_FIELD_COUNTS, RAW_SCHEMAS, type_family
 from strata.sources import feeds
 from strata.sources.raw import conform_to_schema
 from strata.sources.warehouse import Warehouse, new_run_id
@@ -139,6 +139,20 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
     return heads.join(counts, ["feed", "file_name"], "left").fillna(0, subset=["rows_loaded", "rows_rejected"])
 
 
+def schema_mismatches(raw: dict[str, DataFrame]) -> list[str]:
+    """Declared raw columns missing from a table or stored with another type family."""
+    problems = []
+    for name, df in raw.items():
+        found = {f.name.lower(): f.dataType for f in df.schema.fields}
+        for field in RAW_SCHEMAS[name].fields:
+            declared = type_family(field.dataType)
+            got = found.get(field.name.lower())
+            if got is None or type_family(got) != declared:
+                problems.append(f"{name}.{field.name}: declared {declared}, found "
+                                f"{type_family(got) if got is not None else 'nothing'}")
+    return problems
+
+
 def quarantined(judged: DataFrame) -> DataFrame:
     """Rejected lines with their reason, as the quarantine table stores them."""
     return judged.where(~F.col("accepted")).select(
@@ -163,6 +177,9 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wareh
                 resume: bool = False) -> DataFrame:
     """Refresh the six cleaned tables from raw tables, every row stamped with one load time."""
     warehouse.ensure_layers()
+    mismatches = schema_mismatches(raw)
+    if mismatches:
+        raise LoadFailed("raw tables do not match their declared schemas: " + "; ".join(mismatches))
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conformed = {name: conform_to_schema(df, RAW_SCHEMAS[name]) for name, df in raw.items()}
     silver = build_silver(conformed, as_of, loaded_at)
