@@ -168,6 +168,39 @@ def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict
         return dict(zip(tables, rows))
 
 
+def load_bronze_from_csv(spark: SparkSession, base_path: str, warehouse: Warehouse, run_id: str,
+                         max_rejected_share: float = 0.01, resume: bool = False) -> DataFrame:
+    """Replace each raw table with its CSV file under ``base_path`` (see ``FEED_FILES``).
+
+    Lines that cannot be typed go to the quarantine table; a table whose share of
+    such lines exceeds ``max_rejected_share`` fails and keeps its old contents.
+    Returns table_name, rows_loaded and rows_rejected.
+    """
+    from strata.schemas import FEED_FILES
+    from strata.sources.csv import read_feed_csv, split_good_and_bad
+    warehouse.ensure_layers()
+    step = _Step(warehouse, run_id, "bronze", resume)
+    counts: dict[str, tuple[int, int]] = {}
+
+    def build(name: str) -> DataFrame:
+        good, bad = split_good_and_bad(read_feed_csv(spark, f"{base_path.rstrip('/')}/{FEED_FILES[name]}", name))
+        n_good, n_bad = good.count(), bad.count()
+        counts[name] = (n_good, n_bad)
+        if n_bad:
+            warehouse.write(bad.select(F.lit(name).alias("feed"), "line"), "bronze", f"quarantine_{name}", run_id)
+        if n_bad > max_rejected_share * max(n_good + n_bad, 1):
+            raise LoadFailed(f"{name}: {n_bad} of {n_good + n_bad} lines could not be read")
+        return good
+
+    for name in FEED_FILES:
+        step.table(name, lambda n=name: build(n), rows_read=lambda n=name: sum(counts.get(n, (0, 0))))
+    try:
+        step.finish()
+    finally:
+        summary = [(n, *counts.get(n, (None, None))) for n in FEED_FILES]
+    return spark.createDataFrame(summary, "table_name string, rows_loaded long, rows_rejected long")
+
+
 def read_layer(warehouse: Warehouse, layer: str, tables: list[str]) -> dict[str, DataFrame]:
     return {t: warehouse.read(layer, t) for t in tables}
 

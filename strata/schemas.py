@@ -137,3 +137,13 @@ def type_family(data_type: T.DataType) -> str:
     if isinstance(data_type, (T.StringType, T.VarcharType, T.CharType)):
         return "text"
     return data_type.simpleString()
+
+# Relative paths of the six source files under a delivery folder, per raw table.
+FEED_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/CUST_AZ12.csv",
+    "erp_loc_a101": "source_erp/LOC_A101.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+}

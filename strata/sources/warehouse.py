@@ -83,8 +83,12 @@ class Warehouse:
         """Create the three layers as catalog namespaces if missing."""
         if not self.register:
             return
-        for layer in self.LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        with _CATALOG_LOCK:
+            for layer in self.LAYERS:
+                self._create_layer(layer)
+
+    def _create_layer(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
 
     def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
               ) -> int:
@@ -112,7 +116,7 @@ class Warehouse:
         if not self.register:
             return
         with _CATALOG_LOCK:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self._create_layer(layer)
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
             self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
 

@@ -130,3 +130,36 @@ def test_csv_feed_round_trip(spark, scratch):
     assert rows[210]["prd_cost"] is None and rows[210]["prd_line"] == "R " and rows[210]["prd_end_date"] is None
     assert rows[211]["prd_name"] == " HL Road Frame - Red- 58 "
     assert [r["line"] for r in bad.collect()] == [text[3]]
+
+
+def test_bronze_from_csv_folder(spark, scratch):
+    from strata.schemas import FEED_FILES
+    # Made-up source files, one per feed; the categories file carries one unreadable line.
+    files = {
+        "crm_cust_info": ["cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+                          "11000,AW00011000, Jon,Yang ,M,M,2025-10-06", "11001,AW00011001,Eugene,Huang,S,M,"],
+        "crm_prd_info": ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
+                         "210,CO-RF-FR-R92B-58,HL Road Frame,,R ,2003-07-01,"],
+        "crm_sales_details": ["sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,"
+                              "sls_quantity,sls_price", "SO43697,BK-R93R-62,21768,20101229,20110105,20110110,3578,1,3578"],
+        "erp_cust_az12": ["CID,BDATE,GEN", "NASAW00011000,1971-10-06,Male"],
+        "erp_loc_a101": ["CID,CNTRY", "AW-00011000,Australia"],
+        "erp_px_cat_g1v2": ["ID,CAT,SUBCAT,MAINTENANCE", "AC_BR,Accessories,Bike Racks,Yes"],
+    }
+    for name, text in files.items():
+        spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(
+            f"{scratch}/in/{FEED_FILES[name]}")
+    wh = Warehouse(spark, f"{scratch}/wh", register=False)
+    report = {r["table_name"]: (r["rows_loaded"], r["rows_rejected"])
+              for r in loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r1").collect()}
+    assert report["crm_cust_info"] == (2, 0) and report["erp_px_cat_g1v2"] == (1, 0)
+    cust = {r["cst_id"]: r for r in wh.read("bronze", "crm_cust_info").collect()}
+    assert cust[11000]["cst_firstname"] == " Jon" and cust[11001]["cst_create_date"] is None
+    # A file whose lines cannot be typed fails and the previous version stays current.
+    bad = ["ID,CAT,SUBCAT,MAINTENANCE", "AC_BR,Accessories,Bike Racks,Yes,extra,fields"]
+    spark.createDataFrame([(t,) for t in bad], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{scratch}/in/{FEED_FILES['erp_px_cat_g1v2']}")
+    with pytest.raises(loads.LoadFailed):
+        loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r2")
+    assert [r["id"] for r in wh.read("bronze", "erp_px_cat_g1v2").collect()] == ["AC_BR"]
+    assert wh.read("bronze", "erp_px_cat_g1v2").count() == 1
