@@ -163,3 +163,16 @@ def test_bronze_from_csv_folder(spark, scratch):
         loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r2")
     assert [r["id"] for r in wh.read("bronze", "erp_px_cat_g1v2").collect()] == ["AC_BR"]
     assert wh.read("bronze", "erp_px_cat_g1v2").count() == 1
+
+
+def test_replayed_batch_counts_once(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    stream = FeedStream(spark, f"{scratch}/unused", f"{scratch}/state")
+    stream.process_batch(lines, 0)
+    # The same batch again, as after a crash between writing outputs and committing the batch.
+    stream.process_batch(lines, 0)
+    judged = stream.judged()
+    assert judged.count() == lines.where(F.col("line_no") > 1).count()
+    assert judged.select("line_id").distinct().count() == judged.count()
+    totals = stream.daily_sales_totals().agg(F.sum("order_lines")).first()[0]
+    assert totals == stream.store.read("order_lines", "line_id long").count()
