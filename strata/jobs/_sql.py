@@ -7,6 +7,9 @@ by content, matching the Spark jobs' deterministic choices.
 
 from __future__ import annotations
 
+from strata.functions.codes import (COUNTRY_CODES, CRM_GENDER_CODES, ERP_GENDER_CODES, MARITAL_CODES,
+                                    PRODUCT_LINE_CODES)
+
 
 def iso_date(x: str) -> str:
     """yyyy-MM-dd text, outer spaces ignored, optional time suffix."""
@@ -28,12 +31,11 @@ def decode(x: str, mapping: dict[str, str]) -> str:
     return f"(CASE upper(trim({x}, ' ')) {branches} ELSE 'n/a' END)"
 
 
-MARITAL = {"S": "Single", "M": "Married"}
-CRM_GENDER = {"F": "Female", "M": "Male"}
-ERP_GENDER = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
-PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
-COUNTRY = {"US": "United States", "USA": "United States", "DE": "Germany", "FR": "France",
-           "UK": "United Kingdom", "CA": "Canada", "AU": "Australia"}
+MARITAL = MARITAL_CODES
+CRM_GENDER = CRM_GENDER_CODES
+ERP_GENDER = ERP_GENDER_CODES
+PRODUCT_LINE = PRODUCT_LINE_CODES
+COUNTRY = COUNTRY_CODES
 
 CATEGORY_ID = "replace(substr(prd_key, 1, 5), '-', '_')"
 PRODUCT_NUMBER = "substr(prd_key, 7)"

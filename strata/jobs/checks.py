@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import CRM_GENDER_CODES, decode, parse_iso_date, trim_spaces
+from strata.functions import CRM_GENDER_CODES, decode, trim_spaces
 from strata.functions.codes import MARITAL_CODES
 from strata.jobs import _inputs
 from strata.jobs import _sql as q

@@ -60,12 +60,8 @@ def decode_value_map(spark: SparkSession, base_dir: str) -> DataFrame:
                          decoded.alias("decoded"), "row_count")
 
 
-_SQL_MAPS = {"cst_marital_status": q.MARITAL, "cst_gndr": q.CRM_GENDER, "prd_line": q.PRODUCT_LINE,
-             "gen": q.ERP_GENDER, "cntry": q.COUNTRY}
-
 DECODE_VALUE_MAP_SQL = "\nUNION ALL\n".join(
-    _profile_sql(t, c, q.decode(c, _SQL_MAPS[c])).replace(f"GROUP BY {c}", f"GROUP BY {c}")
-    for t, c, _ in CODED_COLUMNS)
+    _profile_sql(t, c, q.decode(c, mapping)) for t, c, mapping in CODED_COLUMNS)
 
 
 def customer_gender_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
