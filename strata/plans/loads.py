@@ -130,6 +130,10 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
         of_feed = judged.where(F.col("feed") == feed)
         step.table(feed, lambda f=feed, j=of_feed: feeds.typed_rows(j, f), rows_read=of_feed.count)
         summary.append(feed)
+    # A feed that has never delivered a file still gets its (empty) raw table.
+    for feed, schema in RAW_SCHEMAS.items():
+        if feed not in summary and warehouse.current_path("bronze", feed) is None:
+            step.table(feed, lambda s=schema: spark.createDataFrame([], s), rows_read=lambda: 0)
     step.finish()
     warehouse.write(quarantined(judged), "bronze", "quarantine", run_id)
     counts = judged.groupBy("feed", "file_name").agg(
@@ -255,12 +259,10 @@ def full_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_of
     run_id = run_id or new_run_id()
     if resume:
         warehouse.republish()
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        warehouse.append_audit([(run_id, "run", "restart", None, None, "ok", None, 0.0, stamp)])
     load_bronze(spark, lines, warehouse, run_id, resume)
-    raw = {name: warehouse.read("bronze", name) for name in RAW_SCHEMAS
-           if warehouse.current_path("bronze", name) is not None}
-    missing = [n for n in RAW_SCHEMAS if n not in raw]
-    for name in missing:  # a feed with no delivered file leaves an empty raw table
-        raw[name] = spark.createDataFrame([], RAW_SCHEMAS[name])
+    raw = {name: warehouse.read("bronze", name) for name in RAW_SCHEMAS}
     load_silver(spark, raw, warehouse, run_id, as_of, loaded_at, resume)
     silver = {name: warehouse.read("silver", name) for name in RAW_SCHEMAS}
     publish_gold(spark, silver, warehouse, run_id, resume)
@@ -276,7 +278,8 @@ def run_report(warehouse: Warehouse, run_id: str) -> DataFrame:
 
 def run_audit(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The audit rows of one run: the newest row per layer and table."""
-    rows = warehouse.audit().where((F.col("run_id") == run_id) & (F.col("table_name") != "quarantine"))
+    rows = warehouse.audit().where((F.col("run_id") == run_id) & (F.col("table_name") != "quarantine")
+                                   & F.col("layer").isin("bronze", "silver", "gold"))
     latest = rows.groupBy("layer", "table_name").agg(F.max(F.struct("recorded_at", *[
         c for c in rows.columns if c not in ("layer", "table_name", "recorded_at")])).alias("r"))
     return latest.select(F.col("r.run_id").alias("run_id"), "layer", "table_name", "r.rows_read",

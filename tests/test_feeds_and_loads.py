@@ -176,3 +176,12 @@ def test_replayed_batch_counts_once(spark, data_dir, scratch):
     assert judged.select("line_id").distinct().count() == judged.count()
     totals = stream.daily_sales_totals().agg(F.sum("order_lines")).first()[0]
     assert totals == stream.store.read("order_lines", "line_id long").count()
+
+
+def test_missing_feed_gets_an_empty_raw_table(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet").where(F.col("feed") != "erp_loc_a101")
+    wh = Warehouse(spark, f"{scratch}/wh", register=False)
+    report = {(r["layer"], r["table_name"]): r["rows_written"]
+              for r in loads.full_load(spark, lines, wh, run_id="r").collect()}
+    assert report[("bronze", "erp_loc_a101")] == 0 and report[("silver", "erp_loc_a101")] == 0
+    assert wh.read("bronze", "erp_loc_a101").columns == ["cid", "cntry"]
