@@ -120,15 +120,15 @@ def test_csv_feed_round_trip(spark, scratch):
     from strata.sources.csv import read_feed_csv, split_good_and_bad
     # Made-up product file: header names differ from the table, padding and a bad cost line.
     text = ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
-            "210,CO-RF-FR-R92B-58,HL Road Frame - Black- 58,,R ,2003-07-01,",
-            "211,CO-RF-FR-R92R-58, HL Road Frame - Red- 58 ,12,R ,2003-07-01,2007-12-28",
-            "212,AC-HE-HL-U509,Sport-100 Helmet,abc,S ,2011-07-01,"]
+            "210,WR-TT-QX-0042-50,Quill Frame - Teal- 50,,R ,2019-07-01,",
+            "211,WR-TT-QX-0043-50, Quill Frame - Plum- 50 ,12,R ,2019-07-01,2018-12-28",
+            "212,GT-MT-ZL-0077,Zephyr Lamp,abc,S ,2021-07-01,"]
     spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(f"{scratch}/prd")
     good, bad = split_good_and_bad(read_feed_csv(spark, f"{scratch}/prd", "crm_prd_info"))
     rows = {r["prd_id"]: r for r in good.collect()}
     assert sorted(rows) == [210, 211]
     assert rows[210]["prd_cost"] is None and rows[210]["prd_line"] == "R " and rows[210]["prd_end_date"] is None
-    assert rows[211]["prd_name"] == " HL Road Frame - Red- 58 "
+    assert rows[211]["prd_name"] == " Quill Frame - Plum- 50 "
     assert [r["line"] for r in bad.collect()] == [text[3]]
 
 
@@ -137,14 +137,14 @@ def test_bronze_from_csv_folder(spark, scratch):
     # Made-up source files, one per feed; the categories file carries one unreadable line.
     files = {
         "crm_cust_info": ["cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
-                          "11000,AW00011000, Jon,Yang ,M,M,2025-10-06", "11001,AW00011001,Eugene,Huang,S,M,"],
+                          "501,CS0000000501, Mira,Tolan ,M,F,2025-10-06", "502,CS0000000502,Odo,Vesk,S,M,"],
         "crm_prd_info": ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
-                         "210,CO-RF-FR-R92B-58,HL Road Frame,,R ,2003-07-01,"],
+                         "210,WR-TT-QX-0042-50,Quill Frame,,R ,2019-07-01,"],
         "crm_sales_details": ["sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,"
-                              "sls_quantity,sls_price", "SO43697,BK-R93R-62,21768,20101229,20110105,20110110,3578,1,3578"],
-        "erp_cust_az12": ["CID,BDATE,GEN", "NASAW00011000,1971-10-06,Male"],
-        "erp_loc_a101": ["CID,CNTRY", "AW-00011000,Australia"],
-        "erp_px_cat_g1v2": ["ID,CAT,SUBCAT,MAINTENANCE", "AC_BR,Accessories,Bike Racks,Yes"],
+                              "sls_quantity,sls_price", "SO900001,QX-0042-50,501,20250105,20250110,20250117,120,2,60"],
+        "erp_cust_az12": ["CID,BDATE,GEN", "NASCS0000000501,1981-03-14,Female"],
+        "erp_loc_a101": ["CID,CNTRY", "CS-0000000501,FR"],
+        "erp_px_cat_g1v2": ["ID,CAT,SUBCAT,MAINTENANCE", "WR_TT,Wheels,Tyres,Yes"],
     }
     for name, text in files.items():
         spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(
@@ -154,14 +154,14 @@ def test_bronze_from_csv_folder(spark, scratch):
               for r in loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r1").collect()}
     assert report["crm_cust_info"] == (2, 0) and report["erp_px_cat_g1v2"] == (1, 0)
     cust = {r["cst_id"]: r for r in wh.read("bronze", "crm_cust_info").collect()}
-    assert cust[11000]["cst_firstname"] == " Jon" and cust[11001]["cst_create_date"] is None
+    assert cust[501]["cst_firstname"] == " Mira" and cust[502]["cst_create_date"] is None
     # A file whose lines cannot be typed fails and the previous version stays current.
-    bad = ["ID,CAT,SUBCAT,MAINTENANCE", "AC_BR,Accessories,Bike Racks,Yes,extra,fields"]
+    bad = ["ID,CAT,SUBCAT,MAINTENANCE", "WR_TT,Wheels,Tyres,Yes,extra,fields"]
     spark.createDataFrame([(t,) for t in bad], "value string").coalesce(1).write.mode("overwrite").text(
         f"{scratch}/in/{FEED_FILES['erp_px_cat_g1v2']}")
     with pytest.raises(loads.LoadFailed):
         loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r2")
-    assert [r["id"] for r in wh.read("bronze", "erp_px_cat_g1v2").collect()] == ["AC_BR"]
+    assert [r["id"] for r in wh.read("bronze", "erp_px_cat_g1v2").collect()] == ["WR_TT"]
     assert wh.read("bronze", "erp_px_cat_g1v2").count() == 1
 
 
@@ -185,3 +185,15 @@ def test_missing_feed_gets_an_empty_raw_table(spark, data_dir, scratch):
               for r in loads.full_load(spark, lines, wh, run_id="r").collect()}
     assert report[("bronze", "erp_loc_a101")] == 0 and report[("silver", "erp_loc_a101")] == 0
     assert wh.read("bronze", "erp_loc_a101").columns == ["cid", "cntry"]
+
+
+def test_sales_append_adds_each_file_once(spark, data_dir, scratch):
+    from strata.plans.increments import SalesAppender
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    appender = SalesAppender(spark, Warehouse(spark, f"{scratch}/wh", register=False))
+    first = appender.append(lines)
+    assert first > 0
+    assert appender.append(lines) == 0  # a rerun over the same deliveries adds nothing
+    table = appender.table()
+    assert table.count() == first
+    assert table.select("file_name", "line_no").distinct().count() == first
