@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions import price_needs_repair, sales_needs_repair
 from strata.jobs import _inputs
 from strata.jobs import _sql as q
-from strata.plans import reports
+from strata.plans import gold, reports
 
 
 def revenue_by_category_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,11 +118,13 @@ def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     silver = silver_tables(spark, base_dir)
     for name, cleaned in silver.items():
         steps.append((name, _inputs.raw(spark, base_dir, name), cleaned))
-    products = _inputs.products_dim(spark, base_dir)
-    customers = _inputs.customers_dim(spark, base_dir)
+    # The star is built from the same cleaned DataFrames that are counted above.
+    products = gold.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    customers = gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     steps.append(("dim_customers", silver["crm_cust_info"], customers))
     steps.append(("dim_products", silver["crm_prd_info"].where(F.col("prd_end_date").isNull()), products))
-    steps.append(("fact_sales", silver["crm_sales_details"], _inputs.sales_fact(spark, base_dir, products)))
+    steps.append(("fact_sales", silver["crm_sales_details"],
+                  gold.fact_sales(silver["crm_sales_details"], products, customers)))
     out = None
     for step, before, after in steps:
         counted = before.agg(F.count(F.lit(1)).alias("input_rows")).select(
