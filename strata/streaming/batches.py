@@ -23,20 +23,20 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_batches"
+    def log_path(self, name: str) -> str:
+        """Log of one output; each output has its own, so reading one lists only its entries."""
+        return f"{self.root}/_batches/{name}"
 
     def put(self, name: str, df: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (self.spark.createDataFrame([(name, batch_id, path, stamp)], LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/{uuid.uuid4().hex}"))
+         .write.mode("errorifexists").parquet(f"{self.log_path(name)}/{uuid.uuid4().hex}"))
 
-    def _log(self) -> DataFrame:
+    def _log(self, name: str) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path}/*")
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path(name)}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], LOG_SCHEMA)
@@ -44,7 +44,7 @@ class BatchStore:
 
     def paths(self, name: str, before: int | None = None) -> list[str]:
         """Newest committed attempt of every batch of one output (one path per batch)."""
-        log = self._log().where(F.col("name") == name)
+        log = self._log(name)
         if before is not None:
             log = log.where(F.col("batch_id") < before)
         newest = log.groupBy("batch_id").agg(F.max(F.struct("committed_at", "path")).alias("v"))
