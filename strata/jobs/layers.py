@@ -9,37 +9,57 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs import _inputs
 from strata.jobs import _sql as q
 from strata.plans import gold
+from strata.session import scratch_path
+from strata.sources.warehouse import Warehouse, new_run_id
 
 
-def silver_customers(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleaned CRM customers: newest record per id, names trimmed, codes decoded, date typed."""
-    return _inputs.cleaned(spark, base_dir, "crm_cust_info", loaded_at=loaded_at)
+def _stored(spark: SparkSession, df: DataFrame, layer: str, table: str, warehouse_root: str | None) -> DataFrame:
+    """Write ``df`` as the new version of ``layer.table`` and return the stored table."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    wh.write(df, layer, table, new_run_id())
+    return wh.read(layer, table)
 
 
-def silver_products(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleaned product versions: key split, cost defaulted, line decoded, validity rebuilt."""
-    return _inputs.cleaned(spark, base_dir, "crm_prd_info", loaded_at=loaded_at)
+def silver_customers(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Cleaned CRM customers (newest record per id, names trimmed, codes decoded, date typed), stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "crm_cust_info", loaded_at=loaded_at),
+                   "silver", "crm_cust_info", warehouse_root)
 
 
-def silver_sales(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleaned order lines: three dates parsed, sales and price repaired, every line kept."""
-    return _inputs.cleaned(spark, base_dir, "crm_sales_details", loaded_at=loaded_at)
+def silver_products(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Cleaned product versions (key split, cost defaulted, line decoded, validity rebuilt), stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "crm_prd_info", loaded_at=loaded_at),
+                   "silver", "crm_prd_info", warehouse_root)
+
+
+def silver_sales(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None,
+                 warehouse_root: str | None = None) -> DataFrame:
+    """Cleaned order lines (three dates parsed, sales and price repaired, every line kept), stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "crm_sales_details", loaded_at=loaded_at),
+                   "silver", "crm_sales_details", warehouse_root)
 
 
 def silver_demographics(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
-                        loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleaned ERP demographics: id prefix stripped, future births nulled, gender decoded."""
-    return _inputs.cleaned(spark, base_dir, "erp_cust_az12", as_of=as_of, loaded_at=loaded_at)
+                        loaded_at: dt.datetime | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Cleaned ERP demographics (id prefix stripped, future births nulled, gender decoded), stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "erp_cust_az12", as_of=as_of, loaded_at=loaded_at),
+                   "silver", "erp_cust_az12", warehouse_root)
 
 
-def silver_locations(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Cleaned ERP locations: country codes decoded."""
-    return _inputs.cleaned(spark, base_dir, "erp_loc_a101", loaded_at=loaded_at)
+def silver_locations(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Cleaned ERP locations (country codes decoded), stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "erp_loc_a101", loaded_at=loaded_at),
+                   "silver", "erp_loc_a101", warehouse_root)
 
 
-def silver_categories(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Categories copied into the cleaned layer."""
-    return _inputs.cleaned(spark, base_dir, "erp_px_cat_g1v2", loaded_at=loaded_at)
+def silver_categories(spark: SparkSession, base_dir: str, loaded_at: dt.datetime | None = None,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Categories copied into the cleaned layer, stored."""
+    return _stored(spark, _inputs.cleaned(spark, base_dir, "erp_px_cat_g1v2", loaded_at=loaded_at),
+                   "silver", "erp_px_cat_g1v2", warehouse_root)
 
 
 def inspect_silver_table(spark: SparkSession, base_dir: str, table: str = "crm_sales_details") -> DataFrame:
@@ -49,25 +69,33 @@ def inspect_silver_table(spark: SparkSession, base_dir: str, table: str = "crm_s
     return _inputs.cleaned(spark, base_dir, table)
 
 
-def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer dimension: cleaned CRM customers with ERP birth date, gender and country."""
-    return _inputs.customers_dim(spark, base_dir)
+def dim_customers(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Customer dimension (cleaned CRM customers with ERP birth date, gender and country), published."""
+    return _stored(spark, _inputs.customers_dim(spark, base_dir), "gold", "dim_customers", warehouse_root)
 
 
 DIM_CUSTOMERS_SQL = q.with_(q.DIM_CUSTOMERS) + "SELECT * FROM dim_customers"
 
 
-def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product dimension of current versions with categories and a dense product_key."""
-    return _inputs.products_dim(spark, base_dir)
+def dim_products(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Product dimension of current versions with categories and a dense product_key.
+
+    It is stored, so its keys stay the same on every read.
+    """
+    return _stored(spark, _inputs.products_dim(spark, base_dir), "gold", "dim_products", warehouse_root)
 
 
 DIM_PRODUCTS_SQL = q.with_(q.DIM_PRODUCTS) + "SELECT * FROM dim_products"
 
 
-def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales fact: cleaned order lines keyed to the current product and the customer dimension."""
-    return _inputs.sales_fact(spark, base_dir)
+def fact_sales(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Sales fact: cleaned order lines keyed to the current product and the customer dimension.
+
+    The product dimension is rebuilt and stored first, and the fact is built over
+    the stored dimension, so its product keys are the published ones.
+    """
+    products = dim_products(spark, base_dir, warehouse_root)
+    return _stored(spark, _inputs.sales_fact(spark, base_dir, products), "gold", "fact_sales", warehouse_root)
 
 
 FACT_SALES_SQL = q.with_(q.FACT_SALES) + "SELECT * FROM fact_sales"

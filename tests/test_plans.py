@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from strata.jobs import checks, layers, reports
+from strata.jobs import _inputs, checks, reports
 
 
 def plan_text(df):
@@ -20,14 +20,18 @@ def base(data_dir):
     return f"{data_dir}/sf0.001"
 
 
-@pytest.mark.parametrize("job", [layers.silver_sales, layers.silver_demographics, layers.silver_locations,
-                                 layers.silver_categories])
+def _cleaned(name):
+    return lambda spark, base: _inputs.cleaned(spark, base, name)
+
+
+@pytest.mark.parametrize("job", [_cleaned("crm_sales_details"), _cleaned("erp_cust_az12"), _cleaned("erp_loc_a101"),
+                                 _cleaned("erp_px_cat_g1v2")])
 def test_row_wise_silver_tables_do_not_shuffle(spark, base, job):
     plan = plan_text(job(spark, base))
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan and "Scan parquet" in plan
 
 
-@pytest.mark.parametrize("job", [layers.silver_customers, layers.silver_products, layers.fact_sales,
+@pytest.mark.parametrize("job", [_cleaned("crm_cust_info"), _cleaned("crm_prd_info"), _inputs.sales_fact,
                                  checks.check_untrimmed_text, checks.orphan_sales_customers,
                                  reports.revenue_by_country_month, reports.top_products_by_revenue])
 def test_no_python_in_plans(spark, base, job):
@@ -37,12 +41,12 @@ def test_no_python_in_plans(spark, base, job):
 
 
 def test_product_keys_avoid_a_global_row_number(spark, base):
-    plan = plan_text(layers.dim_products(spark, base))
+    plan = plan_text(_inputs.products_dim(spark, base))
     assert "row_number" not in plan
 
 
 def test_newest_customer_is_combined_before_the_shuffle(spark, base):
-    plan = plan_text(layers.silver_customers(spark, base))
+    plan = plan_text(_inputs.cleaned(spark, base, "crm_cust_info"))
     assert "partial_max" in plan and "Window" not in plan
 
 
