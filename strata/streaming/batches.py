@@ -5,17 +5,23 @@ Every micro-batch writes each of its outputs to a folder of its own
 batch log. A replayed batch (after a crash between the write and the stream's
 own commit) writes a new attempt; readers take only the newest committed attempt
 of each batch, so nothing is lost or counted twice and nothing is overwritten.
+
+``compact`` folds the batches of an output up to a given batch into one stored
+result (optionally re-aggregated), logged as covering batches 0 to that batch;
+reads then take the newest such result plus the batches after it, so reading
+does not grow with the life of the stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "name string, batch_id long, path string, committed_at timestamp"
+LOG_SCHEMA = "name string, kind string, batch_id long, path string, committed_at timestamp"
 
 
 class BatchStore:
@@ -30,10 +36,23 @@ class BatchStore:
     def put(self, name: str, df: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
+        self._log_entry(name, "batch", batch_id, path)
+
+    def _log_entry(self, name: str, kind: str, batch_id: int, path: str) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (self.spark.createDataFrame([(name, batch_id, path, stamp)], LOG_SCHEMA).coalesce(1)
+        (self.spark.createDataFrame([(name, kind, batch_id, path, stamp)], LOG_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.log_path(name)}/{uuid.uuid4().hex}"))
 
+    def compact(self, name: str, schema: str, through: int,
+                combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store batches 0..``through`` of one output as one result (``combine`` re-aggregates it)."""
+        rows = self.read(name, schema, before=through + 1)
+        if combine is not None:
+            rows = combine(rows)
+        path = f"{self.root}/{name}/compacted={through}/attempt={uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._log_entry(name, "compacted", through, path)
+
     def _log(self, name: str) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path(name)}/*")
@@ -43,12 +62,22 @@ class BatchStore:
             raise
 
     def paths(self, name: str, before: int | None = None) -> list[str]:
-        """Newest committed attempt of every batch of one output (one path per batch)."""
+        """Paths covering every committed batch of one output (below ``before``) exactly once.
+
+        The newest compacted result, if any, covers batches up to its own batch;
+        after it come the newest attempts of the single batches that follow.
+        """
         log = self._log(name)
         if before is not None:
             log = log.where(F.col("batch_id") < before)
-        newest = log.groupBy("batch_id").agg(F.max(F.struct("committed_at", "path")).alias("v"))
-        return [r["path"] for r in newest.select("v.path").collect()]
+        entries = log.groupBy("kind", "batch_id").agg(
+            F.max(F.struct("committed_at", "path")).alias("v")).select("kind", "batch_id", "v.path").collect()
+        compacted = [e for e in entries if e["kind"] == "compacted"]
+        covered, chosen = -1, []
+        if compacted:
+            best = max(compacted, key=lambda e: e["batch_id"])
+            covered, chosen = best["batch_id"], [best["path"]]
+        return chosen + [e["path"] for e in entries if e["kind"] == "batch" and e["batch_id"] > covered]
 
     def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
         paths = self.paths(name, before)

@@ -197,3 +197,19 @@ def test_sales_append_adds_each_file_once(spark, data_dir, scratch):
     table = appender.table()
     assert table.count() == first
     assert table.select("file_name", "line_no").distinct().count() == first
+
+
+def test_compaction_keeps_stream_results(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    stream = FeedStream(spark, f"{scratch}/unused", f"{scratch}/state")
+    cut = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    stream.process_batch(lines.where(F.col("line_id") <= cut), 0)
+    stream.process_batch(lines.where(F.col("line_id") > cut), 1)
+    before = (sorted(map(tuple, stream.daily_sales_totals().collect()), key=repr),
+              sorted(map(tuple, stream.file_quality_counts().collect())), stream.judged().count())
+    stream.compact(1)
+    assert len(stream.store.paths("judged")) == 1
+    stream.process_batch(lines.where(F.lit(False)), 2)  # an empty batch after compaction
+    after = (sorted(map(tuple, stream.daily_sales_totals().collect()), key=repr),
+             sorted(map(tuple, stream.file_quality_counts().collect())), stream.judged().count())
+    assert after == before
