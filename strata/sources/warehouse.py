@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMIT_SCHEMA = ("layer string, table_name string, run_id string, path string, rows long, "
                  "committed_at timestamp")
@@ -103,22 +104,26 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        self.commit(layer, table, run_id, path, rows)
+        self.commit(layer, table, run_id, path, rows, None if partition_by else df.schema)
         return rows
 
-    def commit(self, layer: str, table: str, run_id: str, path: str, rows: int) -> None:
+    def commit(self, layer: str, table: str, run_id: str, path: str, rows: int,
+               schema: T.StructType | None = None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         (self.spark.createDataFrame([(layer, table, run_id, path, rows, stamp)], COMMIT_SCHEMA)
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{uuid.uuid4().hex}"))
-        self._register(layer, table, path)
+        self._register(layer, table, path, schema)
 
-    def _register(self, layer: str, table: str, path: str) -> None:
+    def _register(self, layer: str, table: str, path: str, schema: T.StructType | None = None) -> None:
         if not self.register:
             return
+        # With the written schema at hand the catalog need not read any file footer.
+        columns = "" if schema is None else "(" + ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ") "
         with _CATALOG_LOCK:
             self._create_layer(layer)
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-            self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {layer}.{table} {columns}USING parquet LOCATION '{path}'")
 
     def completed(self, run_id: str) -> dict[tuple[str, str], int]:
         """Tables the run ``run_id`` committed, with their row counts."""
