@@ -278,7 +278,7 @@ def run_report(warehouse: Warehouse, run_id: str) -> DataFrame:
 
 def run_audit(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The audit rows of one run: the newest row per layer and table."""
-    rows = warehouse.audit().where((F.col("run_id") == run_id) & (F.col("table_name") != "quarantine")
+    rows = warehouse.audit(run_id).where((F.col("run_id") == run_id) & (F.col("table_name") != "quarantine")
                                    & F.col("layer").isin("bronze", "silver", "gold"))
     latest = rows.groupBy("layer", "table_name").agg(F.max(F.struct("recorded_at", *[
         c for c in rows.columns if c not in ("layer", "table_name", "recorded_at")])).alias("r"))

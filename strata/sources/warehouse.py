@@ -4,7 +4,7 @@ Each write goes to a folder of its own,
 ``<root>/<layer>/<table>/run=<run_id>/attempt=<id>``, that no other write touches,
 so nothing is ever overwritten or deleted. A table only changes once its folder
 is complete: the write is committed by
-appending one row to the commit log (``<root>/_commits``) and repointing the
+appending one row to the table's commit log (``<root>/_commits/<layer>/<table>``) and repointing the
 catalog table ``<layer>.<table>`` at the new folder. Readers therefore never see
 a half-written table, a failed write leaves the previous version current, and a
 restarted run can tell from the log which tables it already finished.
@@ -56,28 +56,28 @@ class Warehouse:
     def audit_path(self) -> str:
         return f"{self.root}/_audit"
 
-    def _read_log(self, path: str, schema: str) -> DataFrame:
+    def _read_log(self, pattern: str, schema: str) -> DataFrame:
         # Every log entry is a folder of its own, so concurrent commits never share a directory.
         try:
-            return self.spark.read.schema(schema).parquet(f"{path}/*")
+            return self.spark.read.schema(schema).parquet(pattern)
         except Exception as exc:  # no log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def commits(self) -> DataFrame:
-        """Every committed table version."""
-        return self._read_log(self.commits_path, COMMIT_SCHEMA)
+    def commits(self, layer: str = "*", table: str = "*") -> DataFrame:
+        """Committed table versions (all, or of one table: its log lists only its own entries)."""
+        return self._read_log(f"{self.commits_path}/{layer}/{table}/*", COMMIT_SCHEMA)
 
-    def audit(self) -> DataFrame:
-        """Every audit row appended so far."""
-        return self._read_log(self.audit_path, AUDIT_SCHEMA)
+    def audit(self, run_id: str = "*") -> DataFrame:
+        """Audit rows appended so far (all, or of one run)."""
+        return self._read_log(f"{self.audit_path}/{run_id}/*", AUDIT_SCHEMA)
 
     def append_audit(self, rows: list[tuple]) -> None:
-        """Append audit rows (see ``AUDIT_SCHEMA``) to the persistent audit table."""
-        if rows:
-            (self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-             .parquet(f"{self.audit_path}/{uuid.uuid4().hex}"))
+        """Append audit rows (see ``AUDIT_SCHEMA``) to the persistent audit table, filed by run."""
+        for run_id in sorted({r[0] for r in rows}):
+            (self.spark.createDataFrame([r for r in rows if r[0] == run_id], AUDIT_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").parquet(f"{self.audit_path}/{run_id}/{uuid.uuid4().hex}"))
 
     # -- layers and tables ------------------------------------------------------------
     def ensure_layers(self) -> None:
@@ -110,8 +110,9 @@ class Warehouse:
     def commit(self, layer: str, table: str, run_id: str, path: str, rows: int,
                schema: T.StructType | None = None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = f"{self.commits_path}/{layer}/{table}/{uuid.uuid4().hex}"
         (self.spark.createDataFrame([(layer, table, run_id, path, rows, stamp)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{uuid.uuid4().hex}"))
+         .coalesce(1).write.mode("errorifexists").parquet(entry))
         self._register(layer, table, path, schema)
 
     def _register(self, layer: str, table: str, path: str, schema: T.StructType | None = None) -> None:
@@ -132,8 +133,7 @@ class Warehouse:
 
     def current_path(self, layer: str, table: str) -> str | None:
         """Folder of the newest committed version of a table, or None."""
-        latest = (self.commits().where((F.col("layer") == layer) & (F.col("table_name") == table))
-                  .orderBy(F.col("committed_at").desc()).select("path").first())
+        latest = self.commits(layer, table).orderBy(F.col("committed_at").desc()).select("path").first()
         return None if latest is None else latest["path"]
 
     def read(self, layer: str, table: str) -> DataFrame:
