@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.jobs import _sql as q
 from strata.plans import loads
 from strata.plans.silver import build_silver
-from strata.schemas import FEED_FIELD_COUNTS
+from strata.schemas import FEED_FIELD_COUNTS, RAW_SCHEMAS
 from strata.session import scratch_path
 from strata.sources import feeds
 from strata.sources.raw import read_raw_tables, read_table
@@ -92,7 +92,9 @@ def load_silver(spark: SparkSession, base_dir: str, as_of: dt.date | None = None
                 loaded_at: dt.datetime | None = None, warehouse_root: str | None = None) -> DataFrame:
     """Refresh the six cleaned tables from the raw tables, all stamped with one load time."""
     wh = _warehouse(spark, warehouse_root)
-    return loads.load_silver(spark, read_raw_tables(spark, base_dir), wh, new_run_id(), as_of, loaded_at)
+    # The tables go in as stored, so the load can refuse ones whose columns do not match.
+    stored = {name: read_table(spark, base_dir, name) for name in RAW_SCHEMAS}
+    return loads.load_silver(spark, stored, wh, new_run_id(), as_of, loaded_at)
 
 
 LOAD_SILVER_SQL = q.with_(q.SILVER_CUSTOMERS, q.SILVER_PRODUCTS, q.SILVER_SALES, q.SILVER_DEMOGRAPHICS,

@@ -213,3 +213,14 @@ def test_compaction_keeps_stream_results(spark, data_dir, scratch):
     after = (sorted(map(tuple, stream.daily_sales_totals().collect()), key=repr),
              sorted(map(tuple, stream.file_quality_counts().collect())), stream.judged().count())
     assert after == before
+
+
+def test_silver_load_refuses_mismatched_raw_tables(spark, data_dir, scratch):
+    from strata.sources.raw import read_table
+    stored = {t: read_table(spark, f"{data_dir}/sf0.001", t) for t in
+              ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]}
+    stored["crm_sales_details"] = stored["crm_sales_details"].withColumn("sls_sales", F.col("sls_sales").cast("string"))
+    wh = Warehouse(spark, f"{scratch}/wh", register=False)
+    with pytest.raises(loads.LoadFailed, match="sls_sales"):
+        loads.load_silver(spark, stored, wh, "r1")
+    assert wh.completed("r1") == {}
