@@ -48,8 +48,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     )
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() + current.join(
-            nxt, ["src", "dst"], "left_anti").limit(1).count()
+        # One job: an edge present on only one side means the round changed something.
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
         current = nxt
         if changed == 0:
             break
