@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import CRM_GENDER_CODES, decode, trim_spaces
+from strata.functions import COUNTRY_CODES, CRM_GENDER_CODES, decode, trim_spaces
 from strata.functions.codes import MARITAL_CODES
 from strata.jobs import _inputs
 from strata.jobs import _sql as q
@@ -343,3 +343,14 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
              .unionByName(erp).where(F.col("node").isNotNull()))
     edges = crm.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     return connected_components(nodes, edges).select("node", F.col("component").alias("cluster"))
+
+
+def check_country_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw location country values that decode to unknown (names, other codes, blanks), with row counts."""
+    raw = _inputs.raw(spark, base_dir, "erp_loc_a101")
+    unknown = raw.where(decode("cntry", COUNTRY_CODES) == "n/a")
+    return unknown.groupBy("cntry").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+CHECK_COUNTRY_CODES_SQL = (f"SELECT cntry, count(*) AS row_count FROM erp_loc_a101 "
+                           f"WHERE {q.decode('cntry', q.COUNTRY)} = 'n/a' GROUP BY cntry")
