@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold
 from strata.plans.silver import build_silver
-from strata.schemas import FEED_FIELD_COUNTS, RAW_SCHEMAS, type_family
+from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS, type_family
 from strata.sources import feeds
+from strata.sources.csv import read_feed_csv, split_good_and_bad
 from strata.sources.raw import conform_to_schema
 from strata.sources.warehouse import Warehouse, new_run_id
 
@@ -180,8 +181,6 @@ def load_bronze_from_csv(spark: SparkSession, base_path: str, warehouse: Warehou
     such lines exceeds ``max_rejected_share`` fails and keeps its old contents.
     Returns table_name, rows_loaded and rows_rejected.
     """
-    from strata.schemas import FEED_FILES
-    from strata.sources.csv import read_feed_csv, split_good_and_bad
     warehouse.ensure_layers()
     step = _Step(warehouse, run_id, "bronze", resume)
     counts: dict[str, tuple[int, int]] = {}

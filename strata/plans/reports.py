@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators import sized_broadcast
+from strata.operators import sized_broadcast, valid_on_join
 
 
 def _sum_long(c: str):
@@ -79,7 +79,6 @@ def order_summary(sales: DataFrame) -> DataFrame:
 
 def point_in_time_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each cleaned order line with the product version valid on its order date."""
-    from strata.operators import valid_on_join
     versions = sized_broadcast(products.select(F.col("prd_key").alias("_pk"), "prd_id", "prd_cost",
                                                F.col("prd_start_date").alias("_start"),
                                                F.col("prd_end_date").alias("_end")))
