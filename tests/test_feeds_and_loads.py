@@ -224,3 +224,12 @@ def test_silver_load_refuses_mismatched_raw_tables(spark, data_dir, scratch):
     with pytest.raises(loads.LoadFailed, match="sls_sales"):
         loads.load_silver(spark, stored, wh, "r1")
     assert wh.completed("r1") == {}
+
+
+def test_published_tables_are_in_the_catalog(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    report = {(r["layer"], r["table_name"]): r["rows_written"]
+              for r in loads.full_load(spark, lines, wh, run_id="cat").collect()}
+    for layer, table in [("bronze", "crm_prd_info"), ("silver", "crm_cust_info"), ("gold", "fact_sales")]:
+        assert spark.table(f"{layer}.{table}").count() == report[(layer, table)]
