@@ -34,11 +34,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash sum of an edge set."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the same
-    type (ordering defines "smallest"). Returns ``node`` and ``component``.
+    ``nodes`` has a column ``node``; without it, the result holds the nodes that have an edge.
+    ``edges`` has ``src`` and ``dst`` of the same type (ordering defines "smallest"). Returns
+    ``node`` and ``component``. Rounds go on until one changes nothing; their number grows with the
+    logarithm of the longest path.
     """
     current = (
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
@@ -46,21 +53,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         .distinct()
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        # One job: an edge present on only one side means the round changed something.
-        changed = (nxt.withColumn("_new", F.lit(True))
-                   .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
-        current = nxt
-        if changed == 0:
+    before = _fingerprint(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _fingerprint(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     # At the fixed point each non-centre node has exactly one edge, to its centre.
-    centres = current.groupBy("src").agg(F.min("dst").alias("component"))
+    centres = current.groupBy("src").agg(F.min("dst").alias("component")).withColumnRenamed("src", "node")
+    if nodes is None:
+        return centres.unionByName(current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct())
     return (
         nodes.select("node").distinct()
-        .join(centres.withColumnRenamed("src", "node"), "node", "left")
+        .join(centres, "node", "left")
         .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
     )
