@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.html_text import extract_main_text
 from strata.llm.jaccard_join import near_duplicate_components
+from strata.llm.language_id import languages_of_documents
 from strata.llm.mixing import mix_sources
+from strata.llm.ngram_trie import language_model_scores
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +29,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_components(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a network trained on the labelled ones."""
+    return languages_of_documents(_table(spark, tables_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document."""
+    return language_model_scores(_table(spark, tables_dir, "documents"))
