@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.filters import build_filter, may_contain
 from strata.llm.words import hash_words, scramble, shingle_sets
 from strata.operators.components import connected_components
 from strata.session import shared_dir
 
 #: A shingle in the rarest part of so many documents counts as frequent and is looked at last.
 FREQUENT = 24
-#: Size of the filter that marks frequent shingles: a fixed 2 MB whatever the corpus.
-FILTER_BITS = 24
 #: Regions of up to so many different documents are joined inside one task.
 REGION_ROWS = 20_000
 #: A large region is measured against pivots with so many shingles together at a time.
@@ -48,8 +47,7 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _rarest(shingles: np.ndarray, frequent: np.ndarray | None, percent: int) -> np.ndarray:
     """The part of a set, rare shingles first, of which similar sets share at least one."""
     if frequent is not None:
-        bit = shingles & np.uint64((1 << FILTER_BITS) - 1)
-        common = (frequent[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        common = may_contain(frequent, shingles)
         shingles = np.concatenate([shingles[~common], shingles[common]])
     return shingles[:len(shingles) - _needed(len(shingles), percent) + 1] if len(shingles) else shingles
 
@@ -132,23 +130,15 @@ def _rare_postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarra
     return docs.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, other long, holders long")
 
 
-def _frequent_filter(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """A bit per shingle hash (cut to FILTER_BITS) that is set for frequent shingles.
+def _frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+    """Filter of the shingles that many documents hold.
 
-    The filter only decides which shingles are looked at first, so bits set by chance cost a little
-    time and change no result.
+    It only decides which shingles are looked at first, so chance members cost a little time and change
+    no result.
     """
-    bit = F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = (
+    return build_filter(
         _rare_postings(docs, size, percent, None).where("shingle IS NOT NULL")
-        .groupBy("shingle").agg(F.sum("holders").alias("n")).where(F.col("n") >= FREQUENT)
-        .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[words["word"].to_numpy().astype(np.int64)] = words["bits"].to_numpy().view(np.uint64)
-    return out
+        .groupBy("shingle").agg(F.sum("holders").alias("n")).where(F.col("n") >= FREQUENT).select("shingle"))
 
 
 def _meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,7 +317,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5,
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = signatures.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    postings = _rare_postings(texts, size, percent, _frequent_filter(texts, size, percent)).drop("holders")
+    postings = _rare_postings(texts, size, percent, _frequent_shingles(texts, size, percent)).drop("holders")
     links = (postings.repartition(F.coalesce("shingle", "doc_id")).sortWithinPartitions("shingle")
              .mapInArrow(_meeting, "src long, dst long"))
     reachable = connected_components(None, links)

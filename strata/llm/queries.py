@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.llm.decontaminate import find_contamination
 from strata.llm.exact_dedup import exact_duplicates
 from strata.llm.html_text import extract_main_text
 from strata.llm.jaccard_join import near_duplicate_components
 from strata.llm.language_id import languages_of_documents
+from strata.llm.license_scan import scan_licenses
 from strata.llm.mixing import mix_sources
 from strata.llm.ngram_trie import language_model_scores
+from strata.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +47,18 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document."""
     return language_model_scores(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of word pieces of every document."""
+    return count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(_table(spark, tables_dir, "documents"))

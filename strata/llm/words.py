@@ -67,25 +67,43 @@ def chunks(bounds: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = min(end, n)
 
 
+def find_words(text: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of all runs of word bytes; texts start at the offsets ``at``, which also end runs."""
+    inside = word_bytes[text]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = at[:-1][at[:-1] < len(text)]
+    begins[edges] = inside[edges]
+    edges = at[1:][at[1:] > 0] - 1
+    ends[edges] = inside[edges]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_spans(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of every span of bytes, with A-Z read as a-z."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_values[text] * _power_table(_BASE, len(text)), out=sums[1:])
+    inverse = _power_table(pow(_BASE, -1, 1 << 64), len(text))
+    return scramble((sums[end] - sums[begin]) * inverse[begin])
+
+
 def hash_words(texts: pa.Array) -> Iterator[Words]:
     """Hash every word of every text, chunk by chunk."""
     offsets, data = text_buffers(texts)
     for a, b in chunks(offsets):
-        text = data[offsets[a]:offsets[b]]
-        at = offsets[a:b + 1] - offsets[a]
-        inside = _is_word[text]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        edges = at[:-1][at[:-1] < len(text)]  # a new text begins a new word
-        begins[edges] = inside[edges]
-        edges = at[1:][at[1:] > 0] - 1
-        ends[edges] = inside[edges]
-        begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(_values[text] * _power_table(_BASE, len(text)), out=sums[1:])
-        inverse = _power_table(pow(_BASE, -1, 1 << 64), len(text))
-        yield Words(a, np.searchsorted(begin, at), scramble((sums[end] - sums[begin]) * inverse[begin]))
+        text, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        begin, end = find_words(text, at, _is_word)
+        yield Words(a, np.searchsorted(begin, at), hash_spans(text, begin, end))
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive hashes."""
+    factors = _power_table(_BASE, size + 1)[1:]
+    rolled = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        rolled += hashes[k:k + len(rolled)] * factors[k]
+    return scramble(rolled + np.uint64(size))
 
 
 def shingle_sets(words: Words, size: int = 5) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,11 +113,7 @@ def shingle_sets(words: Words, size: int = 5) -> Iterator[tuple[int, np.ndarray]
     words has none.
     """
     factors = _power_table(_BASE, size + 1)[1:]
-    h, n = words.hashes, len(words.hashes)
-    rolled = np.zeros(max(0, n - size + 1), np.uint64)
-    for k in range(size):
-        rolled += h[k:k + len(rolled)] * factors[k]
-    rolled = scramble(rolled + np.uint64(size))
+    h, rolled = words.hashes, windows(words.hashes, size)
     for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
         if b - a >= size:
             yield words.first + i, np.unique(rolled[a:b - size + 1])
