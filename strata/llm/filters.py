@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +26,27 @@ def build_filter(hashes: DataFrame) -> np.ndarray:
 def may_contain(members: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
     return (members[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _split(rows: DataFrame, members: np.ndarray, inside: bool) -> DataFrame:
+    """Rows whose ``doc_id`` may be a member, or those that surely are none."""
+    shared = rows.sparkSession.sparkContext.broadcast(members)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").fill_null(0).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_contain(shared.value, ids) == inside))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
+def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` joined with the few documents in ``ids`` on ``doc_id``; the others' texts are not shuffled."""
+    return _split(docs, build_filter(ids.select("doc_id")), True).join(ids, "doc_id")
+
+
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the few documents in ``ids``; only rows that may be among them are shuffled."""
+    members = build_filter(ids.select("doc_id"))
+    maybe = _split(docs, members, True).join(ids.select("doc_id"), "doc_id", "left_anti")
+    return _split(docs, members, False).unionByName(maybe)

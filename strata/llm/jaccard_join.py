@@ -3,9 +3,9 @@
 The Jaccard distance (1 - similarity) is a metric, so distances to pivots bound distances between
 documents. The join works on ever smaller regions of that space:
 
-1. Documents without a shingle in common are at distance 1. Of documents within the allowed
-   distance, some pair of rare shingles must meet, so linking documents through the rarest shingles
-   of each cuts the corpus into regions that no link crosses.
+1. Documents without a shingle in common are at distance 1. Documents within the allowed distance
+   must have a shingle in common among the rarest of each, so linking documents through these cuts the
+   corpus into regions that no link crosses.
 2. Inside a region, pivots create Voronoi cells. A document near a cell's border, within the window
    that the triangle inequality allows, is replicated to that cell. Cells are joined in the same
    way until they are small, then directly.
@@ -17,6 +17,7 @@ dropped at any step: bounds only skip pairs that cannot link or are connected al
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.filters import build_filter, may_contain
+from strata.llm.filters import only_documents, without_documents
 from strata.llm.words import hash_words, scramble, shingle_sets
 from strata.operators.components import connected_components
 from strata.session import shared_dir
 
-#: A shingle in the rarest part of so many documents counts as frequent and is looked at last.
-FREQUENT = 24
+#: Slots of the table of shingle frequencies as a power of two: 16 MB whatever the corpus.
+SLOT_BITS = 24
+#: Shingles counted by one task, on average.
+COUNTED_ROWS = 2_000_000
 #: Regions of up to so many different documents are joined inside one task.
 REGION_ROWS = 20_000
 #: A large region is measured against pivots with so many shingles together at a time.
@@ -44,12 +47,16 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
-def _rarest(shingles: np.ndarray, frequent: np.ndarray | None, percent: int) -> np.ndarray:
-    """The part of a set, rare shingles first, of which similar sets share at least one."""
-    if frequent is not None:
-        common = may_contain(frequent, shingles)
-        shingles = np.concatenate([shingles[~common], shingles[common]])
-    return shingles[:len(shingles) - _needed(len(shingles), percent) + 1] if len(shingles) else shingles
+def _rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The part of a set, rare shingles first, of which similar sets share at least one.
+
+    Shingles that no other set has cannot be shared and are left out.
+    """
+    if not len(shingles):
+        return shingles
+    level = levels[shingles >> np.uint64(64 - SLOT_BITS)]
+    first = np.argsort(level, kind="stable")[:len(shingles) - _needed(len(shingles), percent) + 1]
+    return shingles[first[level[first] > 0]]
 
 
 def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,21 +95,21 @@ def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-def _rare_postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray | None) -> DataFrame:
+def _rare_postings(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """(shingle, doc_id) for the rarest shingles of each document, and links found on the way.
 
     Within a block of documents, a shingle is passed on once; the others that have it are linked to
     that document right away (``shingle`` null, ``other`` set). So a shingle that most documents
     hold leaves each task as one row per block.
     """
-    known = None if frequent is None else docs.sparkSession.sparkContext.broadcast(frequent)
+    known = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
         owners: list[int] = []
         held = 0
         for doc, s in _sets(batches, size):
-            rare = _rarest(s, known.value if known else None, percent)
+            rare = _rarest(s, known.value, percent)
             if len(rare):
                 keys.append(rare)
                 owners.append(doc)
@@ -115,30 +122,60 @@ def _rare_postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarra
 
     def block(keys: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
         doc = np.repeat(np.array(owners, np.int64), [len(k) for k in keys])
-        shingle, first, which, count = np.unique(np.concatenate(keys), return_index=True, return_inverse=True,
-                                                 return_counts=True)
+        shingle, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         pairs = np.stack([doc, doc[first][which]])
         pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
         n, m = len(shingle), pairs.shape[1]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([shingle.view(np.int64), np.zeros(m, np.int64)]), mask=np.arange(n + m) >= n),
              pa.array(np.concatenate([doc[first], pairs[0]])),
-             pa.array(np.concatenate([np.zeros(n, np.int64), pairs[1]]), mask=np.arange(n + m) < n),
-             pa.array(np.concatenate([count, np.zeros(m, np.int64)]))],
-            names=["shingle", "doc_id", "other", "holders"])
+             pa.array(np.concatenate([np.zeros(n, np.int64), pairs[1]]), mask=np.arange(n + m) < n)],
+            names=["shingle", "doc_id", "other"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, other long, holders long")
+    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, other long")
 
 
-def _frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """Filter of the shingles that many documents hold.
+def _shingle_levels(docs: DataFrame, size: int, total: int) -> np.ndarray:
+    """How frequent shingles are: log2 of the number of sets that hold one, by the top bits of its hash.
 
-    It only decides which shingles are looked at first, so chance members cost a little time and change
-    no result.
+    All ``total`` shingles are counted. They travel as packed arrays, one per block and hash range, so a
+    range is counted in one task however frequent its shingles are. Shingles that share a slot get the
+    larger level, which changes the order in which they are looked at and no result.
     """
-    return build_filter(
-        _rare_postings(docs, size, percent, None).where("shingle IS NOT NULL")
-        .groupBy("shingle").agg(F.sum("holders").alias("n")).where(F.col("n") >= FREQUENT).select("shingle"))
+    bits = min(SLOT_BITS - 4, max(4, (total // COUNTED_ROWS).bit_length()))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        rows = 0
+        for _, s in _sets(batches, size):
+            held.append(s)
+            rows += len(s)
+            if rows > 2_000_000:
+                yield block(held)
+                held, rows = [], 0
+        if rows:
+            yield block(held)
+
+    def block(held: list[np.ndarray]) -> pa.RecordBatch:
+        s = np.sort(np.concatenate(held))
+        cut = np.searchsorted(s, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        rest = (s >> np.uint64(32 - bits)).astype(np.uint32)
+        return pa.record_batch({"range": pa.array(np.arange(1 << bits)),
+                                "shingles": pa.array([part.tobytes() for part in np.split(rest, cut)], pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        shingle, n = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]),
+                               return_counts=True)
+        levels = np.zeros(1 << (SLOT_BITS - bits), np.uint8)
+        np.maximum.at(levels, shingle[n > 1] >> np.uint32(32 - SLOT_BITS + bits), np.log2(n[n > 1]).astype(np.uint8))
+        return pa.table({"range": table["range"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    counted = (docs.mapInArrow(pack, "range long, shingles binary").groupBy("range")
+               .applyInArrow(count, "range long, levels binary"))
+    out = np.zeros((1 << bits, 1 << (SLOT_BITS - bits)), np.uint8)
+    for row in counted.toLocalIterator():
+        out[row["range"]] = np.frombuffer(row["levels"], np.uint8)
+    return out.ravel()
 
 
 def _meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,27 +348,30 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5,
     document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links. A
     null or blank text has no shingles and links with nothing. Shingles are compared by 64-bit hash.
     """
-    shared_dir(docs.sparkSession)
+    folder = f"{shared_dir(docs.sparkSession)}/texts-{uuid.uuid4().hex}"
     texts = docs.select("doc_id", "text")
     signatures = shingle_signatures(texts, size).checkpoint()
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = signatures.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
 
-    postings = _rare_postings(texts, size, percent, _frequent_shingles(texts, size, percent)).drop("holders")
+    # From here on, one text stands for all with its set, and texts without words are out.
+    repeated = signatures.join(classes, F.col("doc_id") == F.col("first_id"), "left_anti").select("doc_id")
+    without_documents(texts, repeated).write.parquet(folder)
+    texts = docs.sparkSession.read.parquet(folder)
+    total = signatures.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    postings = _rare_postings(texts, size, percent, _shingle_levels(texts, size, total))
     links = (postings.repartition(F.coalesce("shingle", "doc_id")).sortWithinPartitions("shingle")
              .mapInArrow(_meeting, "src long, dst long"))
     reachable = connected_components(None, links)
-    members = classes.select(F.col("first_id").alias("doc_id")).join(
-        reachable.select(F.col("node").alias("doc_id"), F.col("component").alias("region")), "doc_id").checkpoint()
-    regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = members.join(regions, "region").checkpoint()
+    members = reachable.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
+    members = members.join(members.groupBy("region").agg(F.count(F.lit(1)).alias("n")), "region").checkpoint()
 
-    small = (texts.join(members.where(F.col("n") <= region_rows), "doc_id").select("doc_id", "text", "region")
+    small = (only_documents(texts, members.where(F.col("n") <= region_rows)).select("doc_id", "text", "region")
              .groupBy("region").applyInArrow(_join_region(percent, size), "doc_id long, component_id long"))
     large = members.where(F.col("n") > region_rows)
     if not large.isEmpty():
         small = small.unionByName(
-            _join_large_regions(texts.join(large, "doc_id").select("doc_id", "text", "region"), size, percent))
+            _join_large_regions(only_documents(texts, large).select("doc_id", "text", "region"), size, percent))
     joined = small.withColumnRenamed("doc_id", "first_id")
     of_class = classes.join(joined, "first_id", "left").select(
         *same_set, F.coalesce("component_id", "first_id").alias("component_id"))
