@@ -136,13 +136,17 @@ def train_on(labelled: DataFrame, docs_per_language: int = 300, slices: int = 8)
     Of each language, the ``docs_per_language`` documents with the smallest hash of their id give
     ``slices`` segments each, from all over the text. Rows without text or label are left out.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    # First the smallest of each of 64 shares, so that a frequent language is not sorted in one task.
+    of_share = Window.partitionBy("lang", F.pmod("hash", F.lit(64))).orderBy("hash")
     start = F.transform(F.sequence(F.lit(1), F.lit(slices)),
                         lambda k: 1 + F.pmod(F.xxhash64("doc_id", k), F.greatest(F.length("text") - SEGMENT, F.lit(1))))
     rows = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) > 0")
+        .withColumn("hash", F.xxhash64("doc_id"))
+        .withColumn("place", F.row_number().over(of_share)).where(F.col("place") <= docs_per_language)
+        .select("lang", "hash", F.transform(start, lambda s: F.substring("text", s, F.lit(SEGMENT))).alias("parts"))
         .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
-        .select("lang", F.transform(start, lambda s: F.substring("text", s, F.lit(SEGMENT))).alias("parts"))
         .select("lang", F.explode("parts").alias("part")).orderBy("lang", "part").collect()
     )
     if not rows:

@@ -25,13 +25,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import hash_words
+from strata.llm.words import hash_words, scramble
 from strata.session import shared_dir
 
 #: N-grams in one part of a level, on average.
 PART_ROWS = 1_000_000
+#: Counted n-grams that meet in one task, on average, before rare ones are left out.
+COUNTED_ROWS = 1_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
 #: The token after the last word of a text. It is also the context of the first word.
 END = np.uint64(1)
 #: Quantised log10 probabilities cover this many powers of ten.
@@ -250,6 +252,39 @@ def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.
         yield block()
 
 
+def _pack_counts(key: np.ndarray, n: np.ndarray, lower: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Counted n-grams as packed arrays, one row per hash range; sorted keys compress to half their size."""
+    where = (scramble(key.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(where, kind="stable")
+    cut = np.searchsorted(where[order], np.arange(1, ranges))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(values[order], cut)], pa.binary())
+
+    return pa.record_batch({"range": pa.array(np.arange(ranges)), "keys": packed(key),
+                            "counts": packed(n.astype(np.uint32)), "lower": packed(quantise(lower))})
+
+
+def _merge_counts(least: int):
+    """Add up the packed counts of one hash range and keep n-grams seen ``least`` times or more."""
+    def merge(table: pa.Table) -> pa.Table:
+        key, n, lower = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
+                         for name, kind in (("keys", np.int64), ("counts", np.uint32), ("lower", np.uint16)))
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        total = np.add.reduceat(n[order].astype(np.int64), first) if len(key) else n
+        kept = total >= least
+        key, lower = key[first][kept], lower[order][first][kept]
+        return pa.table({"context": key >> 32, "word": key & 0xFFFFFFFF, "n": total[kept], "lower": restore(lower)})
+    return merge
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _store_level(folder: str, rows: DataFrame, contexts: int, total: int, context_count: callable) -> Level:
     """Write the n-grams ``rows`` (context, word, n, lower) as parts; only a line per part returns."""
     parts = max(1, -(-total // PART_ROWS))
@@ -287,7 +322,8 @@ def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
             word, n = np.unique(tokens, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    words = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = _stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                    f"{folder}/words")
     size = words.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
                      F.count(F.when(F.col("n") == 1, 1)).alias("once"),
                      F.count(F.when(F.col("n") == 2, 1)).alias("twice")).first()
@@ -311,13 +347,12 @@ def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
                 context = np.where(n >= least, index, -1)[:-1]
                 use = np.flatnonzero((context >= 0) & (n[1:] >= least))
                 key, at, count = np.unique((context[use] << 32) + word[1:][use], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key >> 32), pa.array(key & 0xFFFFFFFF), pa.array(count), pa.array(lower[1:][use][at])],
-                    names=["context", "word", "n", "lower"])
+                yield _pack_counts(key, count, lower[1:][use][at], ranges)
 
-        counted = (texts.mapInArrow(count_ngrams, "context long, word long, n long, lower double")
-                   .groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("lower").alias("lower"))
-                   .where(F.col("n") >= least).checkpoint())
+        ranges = max(1, size.tokens // COUNTED_ROWS)
+        counted = _stored(
+            texts.mapInArrow(count_ngrams, "range long, keys binary, counts binary, lower binary").groupBy("range")
+            .applyInArrow(_merge_counts(least), "context long, word long, n long, lower double"), f"{folder}/counted-{k}")
         total = counted.count()
 
         def smooth(context: np.ndarray, n: np.ndarray, lower: np.ndarray, first: int, span: int,
