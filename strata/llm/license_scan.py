@@ -1,8 +1,8 @@
 """Find licence notices with templates whose markup says what may vary.
 
 A template is licence wording with markup: ``<<beginOptional>> ... <<endOptional>>`` encloses words that
-may be missing, ``<<var;match="...">>`` stands for up to ``VARIABLE_WORDS`` words that each match a
-pattern. Templates are compiled into one automaton over words. It accepts a passage only when all
+may be missing, ``<<var;match="...">>`` stands for one to ``VARIABLE_WORDS`` words that each match
+a pattern. Templates are compiled into one automaton over words. It accepts a passage only when all
 mandatory wording is there, word for word. Fixed phrases are counted besides.
 """
 
