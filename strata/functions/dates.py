@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date, optionally followed by a space and a clock time.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def parse_compact_date(c: Column | str) -> Column:
     Trailing spaces are ignored, leading ones are not.
     """
     text = F.rtrim(_col(c))
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def compact_date_text_invalid(c: Column | str, low: int = 19000101, high: int = 20500101) -> Column:

@@ -126,6 +126,12 @@ def full_load(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
     return loads.full_load(spark, feed_lines(spark, base_dir), wh, as_of, loaded_at)
 
 
+def full_load_from_folder(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
+                          loaded_at: dt.datetime | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Build all layers from a root folder with the six source CSV files (``source_crm/``, ``source_erp/``)."""
+    return loads.full_load_from_folder(spark, base_dir, _warehouse(spark, warehouse_root), as_of, loaded_at)
+
+
 def load_audit(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """The audit rows of one full load: rows read and written, status and seconds per table and layer."""
     wh = _warehouse(spark, warehouse_root)

@@ -11,7 +11,7 @@ from strata.jobs import _inputs
 from strata.jobs import _sql as q
 from strata.plans import checks, reports
 from strata.schemas import RAW_SCHEMAS, type_family
-from strata.sources.raw import read_table
+from strata.sources.raw import conform_to_schema, read_table
 
 # Coded raw columns and the mapping that decodes each.
 CODED_COLUMNS = [
@@ -106,10 +106,16 @@ def approx_top_products(spark: SparkSession, base_dir: str, share: float = 0.01)
 
 
 def sample_rows_for_review(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A reproducible Bernoulli sample of raw order lines that fail the amount checks."""
-    raw = _inputs.raw(spark, base_dir, "crm_sales_details")
+    """A reproducible Bernoulli sample of raw order lines that fail the amount checks.
+
+    A line is drawn by its place in the stored files, so the sample does not depend on how they are split.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    stored = read_table(spark, base_dir, "crm_sales_details")
+    drawn = stored.where(F.pmod(place, F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
+    raw = conform_to_schema(drawn, RAW_SCHEMAS["crm_sales_details"])
     failing = sales_needs_repair("sls_sales", "sls_quantity", "sls_price") | price_needs_repair("sls_price")
-    return raw.where(failing).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return raw.where(failing)
 
 
 # Declared type family of every raw column.

@@ -3,10 +3,10 @@
 from strata.operators.components import connected_components
 from strata.operators.keys import dense_keys
 from strata.operators.latest import latest_per_key
-from strata.operators.membership import anti_join, not_in, semi_join, sized_broadcast
+from strata.operators.membership import anti_join, not_in, semi_join
 from strata.operators.validity import next_start_end_dates, valid_on_join
 
 __all__ = [
     "anti_join", "connected_components", "dense_keys", "latest_per_key", "next_start_end_dates",
-    "not_in", "semi_join", "sized_broadcast", "valid_on_join",
+    "not_in", "semi_join", "valid_on_join",
 ]

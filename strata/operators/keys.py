@@ -26,13 +26,12 @@ def dense_keys(df: DataFrame, order: Sequence[Column], key_name: str, num_partit
     Rows equal under ``order`` are numbered in input order. The result is
     checkpointed, so repeated reads return the same keys.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a given number, adaptive execution merges small ranges.
+    count = [] if num_partitions is None else [num_partitions]
     # A pre-shuffle sequence number splits groups of equal rows across range partitions.
     staged = (
         df.withColumn("_seq", F.monotonically_increasing_id())
-        .repartitionByRange(num_partitions, *order, F.col("_seq"))
+        .repartitionByRange(*count, *order, F.col("_seq"))
         .sortWithinPartitions(*order, F.col("_seq"))
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftrightunsigned(F.col("_pos"), _POSITION_BITS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators import dense_keys, sized_broadcast
+from strata.operators import dense_keys
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def current_products_with_categories(products: DataFrame, categories: DataFrame)
     current = products.where(F.col("prd_end_date").isNull())
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     # The category lookup does not grow with the data, but its size is still checked.
-    joined = current.join(sized_broadcast(cats), current["cat_id"] == cats["_cat_id"], "left")
+    joined = current.join(cats, current["cat_id"] == cats["_cat_id"], "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -74,7 +74,7 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
 
     Repeated dimension rows multiply lines; unmatched sides give NULL keys.
     """
-    prod = sized_broadcast(products_dim.select(F.col("product_number").alias("_pn"), "product_key"))
+    prod = products_dim.select(F.col("product_number").alias("_pn"), "product_key")
     cust = customers_dim.select(F.col("customer_id").alias("_cid"))
     joined = (
         sales.join(prod, sales["sls_prd_key"] == prod["_pn"], "left")

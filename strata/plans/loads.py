@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold
 from strata.plans.silver import build_silver
-from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS, type_family
+from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS
 from strata.sources import feeds
 from strata.sources.csv import read_feed_csv, split_good_and_bad
-from strata.sources.raw import conform_to_schema
+from strata.sources.raw import conform_to_schema, schema_mismatches
 from strata.sources.warehouse import Warehouse, new_run_id
 
 LAYER_ROW = "*"
@@ -40,6 +40,9 @@ class _Step:
     def __init__(self, warehouse: Warehouse, run_id: str, layer: str, resume: bool, parallelism: int = 6):
         self.warehouse, self.run_id, self.layer = warehouse, run_id, layer
         self.done = warehouse.completed(run_id) if resume else {}
+        # A resumed run keeps the figures of what it had read before it stopped.
+        self.read_before = {(r["layer"], r["table_name"]): r["rows_read"] for r in warehouse.audit(run_id)
+                            .where("status = 'ok' AND rows_read IS NOT NULL").collect()} if self.done else {}
         self.audit: list[tuple] = []
         self.written: dict[str, int] = {}
         self.errors: list[str] = []
@@ -62,7 +65,7 @@ class _Step:
         start = time.monotonic()
         if (self.layer, name) in self.done:
             self.written[name] = self.done[(self.layer, name)]
-            self._record(name, None, self.written[name], "ok", None, start)
+            self._record(name, self.read_before.get((self.layer, name)), self.written[name], "ok", None, start)
             return
         try:
             rows = self.warehouse.write(build(), self.layer, name, self.run_id, partition_by)
@@ -70,7 +73,7 @@ class _Step:
             self._record(name, rows_read() if rows_read else None, rows, "ok", None, start)
         except Exception as exc:
             self.errors.append(f"{self.layer}.{name}: {exc}")
-            self._record(name, None, None, "failed", str(exc)[:2000], start)
+            self._record(name, None, None, "failed", str(exc), start)
 
     def _record(self, name, read, written, status, error, start):
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -85,7 +88,7 @@ class _Step:
         total_written = sum(r[4] or 0 for r in self.audit)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.audit.append((self.run_id, self.layer, LAYER_ROW, total_read, total_written,
-                           "ok" if ok else "failed", None if ok else "; ".join(self.errors)[:2000],
+                           "ok" if ok else "failed", None if ok else "; ".join(self.errors),
                            sum(r[7] for r in self.audit), stamp))
         self.warehouse.append_audit(self.audit)
         if not ok:
@@ -135,8 +138,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
     for feed, schema in RAW_SCHEMAS.items():
         if feed not in summary and warehouse.current_path("bronze", feed) is None:
             step.table(feed, lambda s=schema: spark.createDataFrame([], s), rows_read=lambda: 0)
-    step.finish()
+    # Rejected lines are kept even if a table then fails.
     warehouse.write(quarantined(judged), "bronze", "quarantine", run_id)
+    step.finish()
     counts = judged.groupBy("feed", "file_name").agg(
         F.sum(F.col("accepted").cast("long")).alias("rows_loaded"),
         F.sum((~F.col("accepted")).cast("long")).alias("rows_rejected"))
@@ -144,20 +148,6 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
     return heads.join(counts, ["feed", "file_name"], "left").fillna(0, subset=["rows_loaded", "rows_rejected"])
 
 
-def schema_mismatches(raw: dict[str, DataFrame]) -> list[str]:
-    """Declared raw columns missing from a table or stored with another type family."""
-    problems = []
-    for name, df in raw.items():
-        found = {f.name.lower(): f.dataType for f in df.schema.fields}
-        for field in RAW_SCHEMAS[name].fields:
-            declared = type_family(field.dataType)
-            got = found.get(field.name.lower())
-            if got is None or type_family(got) != declared:
-                problems.append(f"{name}.{field.name}: declared {declared}, found "
-                                f"{type_family(got) if got is not None else 'nothing'}")
-    return problems
-
-
 def quarantined(judged: DataFrame) -> DataFrame:
     """Rejected lines with their reason, as the quarantine table stores them."""
     return judged.where(~F.col("accepted")).select(
@@ -165,7 +155,7 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 
 def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict[str, int]:
-    """Append-style ingest: typed accepted lines per feed (with file name and line number) and quarantine."""
+    """Replace each raw table with the typed accepted lines of its feed, and the quarantine with the rejected ones."""
     tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed) for feed in RAW_SCHEMAS}
     tables["quarantine"] = quarantined(judged)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -174,11 +164,12 @@ def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict
 
 
 def load_bronze_from_csv(spark: SparkSession, base_path: str, warehouse: Warehouse, run_id: str,
-                         max_rejected_share: float = 0.01, resume: bool = False) -> DataFrame:
+                         max_rejected_share: float = 1.0, resume: bool = False) -> DataFrame:
     """Replace each raw table with its CSV file under ``base_path`` (see ``FEED_FILES``).
 
-    Lines that cannot be typed go to the quarantine table; a table whose share of
-    such lines exceeds ``max_rejected_share`` fails and keeps its old contents.
+    Lines that cannot be typed go to the quarantine table and the rest is loaded. With a
+    ``max_rejected_share`` below 1, a table with a larger share of such lines fails and keeps
+    its old contents.
     Returns table_name, rows_loaded and rows_rejected.
     """
     warehouse.ensure_layers()
@@ -261,6 +252,24 @@ def full_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_of
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         warehouse.append_audit([(run_id, "run", "restart", None, None, "ok", None, 0.0, stamp)])
     load_bronze(spark, lines, warehouse, run_id, resume)
+    return _load_upper_layers(spark, warehouse, as_of, loaded_at, run_id, resume)
+
+
+def full_load_from_folder(spark: SparkSession, base_path: str, warehouse: Warehouse, as_of: dt.date | None = None,
+                          loaded_at: dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
+    """Build raw, cleaned and star layers from the six source CSV files under ``base_path`` in one run.
+
+    A file that cannot be read fails the load before any cleaned table is touched. Returns layer,
+    table_name and rows_written for every written table.
+    """
+    run_id = run_id or new_run_id()
+    load_bronze_from_csv(spark, base_path, warehouse, run_id)
+    return _load_upper_layers(spark, warehouse, as_of, loaded_at, run_id, False)
+
+
+def _load_upper_layers(spark: SparkSession, warehouse: Warehouse, as_of: dt.date | None,
+                       loaded_at: dt.datetime | None, run_id: str, resume: bool) -> DataFrame:
+    """Clean the stored raw tables and publish the star over the stored cleaned ones."""
     raw = {name: warehouse.read("bronze", name) for name in RAW_SCHEMAS}
     load_silver(spark, raw, warehouse, run_id, as_of, loaded_at, resume)
     silver = {name: warehouse.read("silver", name) for name in RAW_SCHEMAS}
@@ -271,7 +280,7 @@ def full_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, as_of
 def run_report(warehouse: Warehouse, run_id: str) -> DataFrame:
     """Rows written per table by one run, from the commit log (internal tables left out)."""
     return (warehouse.commits().where((F.col("run_id") == run_id) & ~F.col("table_name").startswith("_")
-                                      & (F.col("table_name") != "quarantine"))
+                                      & ~F.col("table_name").startswith("quarantine"))
             .groupBy("layer", "table_name").agg(F.max("rows").alias("rows_written")))
 
 
@@ -285,5 +294,5 @@ def run_audit(warehouse: Warehouse, run_id: str) -> DataFrame:
                          "r.rows_written", "r.status", "r.error", "r.seconds")
 
 
-__all__ = ["FEED_FIELD_COUNTS", "LoadFailed", "full_load", "load_bronze", "load_silver", "publish_gold",
+__all__ = ["FEED_FIELD_COUNTS", "LoadFailed", "full_load", "full_load_from_folder", "load_bronze", "load_silver", "publish_gold",
            "run_audit", "run_report", "stage_judged_lines"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators import sized_broadcast, valid_on_join
+from strata.operators import valid_on_join
 
 
 def _sum_long(c: str):
@@ -19,7 +19,7 @@ def _sum_long(c: str):
 
 def with_category(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Fact rows with the category of their product_key (NULL when none)."""
-    cats = sized_broadcast(products_dim.select(F.col("product_key").alias("_pk"), "category"))
+    cats = products_dim.select(F.col("product_key").alias("_pk"), "category")
     return fact.join(cats, fact["product_key"] == cats["_pk"], "left").drop("_pk")
 
 
@@ -45,7 +45,7 @@ def top_products_by_revenue(fact: DataFrame, products_dim: DataFrame, top: int =
     """The ``top`` products by sales amount in each category (ties by product number, then key)."""
     totals = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.coalesce(_sum_long("sales_amount"), F.lit(0)).alias("sales_amount"))
-    dims = sized_broadcast(products_dim.select("product_key", "product_number", "category"))
+    dims = products_dim.select("product_key", "product_number", "category")
     ranked = totals.join(dims, "product_key", "left").withColumn("rank", F.row_number().over(
         Window.partitionBy("category").orderBy(F.col("sales_amount").desc(), F.col("product_number").asc_nulls_first(),
                                                F.col("product_key").asc())))
@@ -79,9 +79,9 @@ def order_summary(sales: DataFrame) -> DataFrame:
 
 def point_in_time_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each cleaned order line with the product version valid on its order date."""
-    versions = sized_broadcast(products.select(F.col("prd_key").alias("_pk"), "prd_id", "prd_cost",
+    versions = products.select(F.col("prd_key").alias("_pk"), "prd_id", "prd_cost",
                                                F.col("prd_start_date").alias("_start"),
-                                               F.col("prd_end_date").alias("_end")))
+                                               F.col("prd_end_date").alias("_end"))
     joined = valid_on_join(sales, versions, "sls_prd_key", "_pk", "sls_order_dt", "_start", "_end")
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "prd_id", "prd_cost",
                          "sls_sales", "sls_quantity")

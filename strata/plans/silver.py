@@ -20,10 +20,10 @@ from strata.schemas import LOAD_TIME_COLUMN
 
 
 def load_time(loaded_at: dt.datetime | None = None) -> Column:
-    """The load's timestamp: a given value, or the query's local time fixed once per query."""
+    """The load's timestamp: a given value (as written, whatever the process's time zone), or the query's local time fixed once per query."""
     if loaded_at is None:
         return F.localtimestamp()
-    return F.lit(loaded_at).cast("timestamp_ntz")
+    return F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def run_date(as_of: dt.date | None = None) -> Column:

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "strata",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if spark.sparkContext.master.startswith("local"):
+        shared_dir(spark)  # a cluster's folder has to be named in spark.checkpoint.dir
     return spark
 
 
@@ -40,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     session without one is an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(id(sc))
+    path = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(id(sc)) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")

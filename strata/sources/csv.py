@@ -16,11 +16,15 @@ from strata.schemas import RAW_SCHEMAS
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read CSV files of one feed; adds ``_corrupt_record`` (NULL for good lines)."""
+    """Read CSV files of one feed; adds ``_corrupt_record`` (NULL for good lines).
+
+    Text may be quoted, with quotes inside doubled, and then hold commas and line breaks. So one task
+    reads a whole file; a large feed should come as a folder of files.
+    """
     schema = T.StructType(RAW_SCHEMAS[feed].fields + [T.StructField("_corrupt_record", T.StringType())])
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", True)
-            .option("quote", "\u0000").option("escape", "\u0000")
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("dateFormat", "yyyy-MM-dd")

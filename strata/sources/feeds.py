@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.membership import sized_broadcast
 from strata.schemas import DATE_COLUMNS, FEED_FIELD_COUNTS, INTEGER_COLUMNS, RAW_SCHEMAS
 
 REASONS = ("blank", "field_count", "bad_integer", "bad_date")
@@ -34,17 +33,17 @@ def _field_count_expr() -> Column:
 
 def split_line(line: Column) -> Column:
     """Fields of a line: trailing CR dropped, split at every comma, empty fields kept."""
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
 
 
 def _integer_ok(text: Column, data_type: T.DataType) -> Column:
     trimmed = F.trim(text)
-    fits = trimmed.try_cast(data_type).isNotNull() & trimmed.rlike("^-?[0-9]+$")
+    fits = trimmed.try_cast(data_type).isNotNull() & trimmed.rlike(r"^-?[0-9]+\z")
     return (trimmed == "") | fits
 
 
 def _date_ok(text: Column) -> Column:
-    return (text == "") | (text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return (text == "") | (text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
                            & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
 
 
@@ -63,7 +62,7 @@ def _feed_checks(feed: str, fields: Column) -> tuple[Column, Column]:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Judge data lines (line_no above 1): adds ``fields``, ``accepted`` and ``reason``."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = split_line(F.col("line"))
     expected = _field_count_expr()
     bad_integer, bad_date = F.lit(False), F.lit(False)
@@ -116,7 +115,7 @@ def assign_deliveries(lines: DataFrame, delivered: DataFrame | None = None) -> D
     """
     delivered = deliveries(lines) if delivered is None else delivered
     per_file = delivered.groupBy("file_name").agg(F.sort_array(F.collect_set(DELIVERY)).alias("_starts"))
-    tagged = lines.join(sized_broadcast(per_file), "file_name", "left")
+    tagged = lines.join(per_file, "file_name", "left")
     start = F.array_max(F.filter(F.col("_starts"), lambda s: s <= F.col("received_at")))
     return tagged.withColumn(DELIVERY, start).drop("_starts")
 
@@ -136,7 +135,7 @@ def newest_files(delivered: DataFrame) -> DataFrame:
 def lines_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Lines belonging to the chosen deliveries (file_name, delivered_at)."""
     tagged = assign_deliveries(lines)
-    return tagged.join(sized_broadcast(chosen.select("file_name", DELIVERY)), ["file_name", DELIVERY], "left_semi")
+    return tagged.join(chosen.select("file_name", DELIVERY), ["file_name", DELIVERY], "left_semi")
 
 
 def header_field_counts(lines: DataFrame) -> DataFrame:

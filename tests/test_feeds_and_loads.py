@@ -155,12 +155,12 @@ def test_bronze_from_csv_folder(spark, scratch):
     assert report["crm_cust_info"] == (2, 0) and report["erp_px_cat_g1v2"] == (1, 0)
     cust = {r["cst_id"]: r for r in wh.read("bronze", "crm_cust_info").collect()}
     assert cust[501]["cst_firstname"] == " Mira" and cust[502]["cst_create_date"] is None
-    # A file whose lines cannot be typed fails and the previous version stays current.
+    # With a limit, a file whose lines cannot be typed fails and the previous version stays current.
     bad = ["ID,CAT,SUBCAT,MAINTENANCE", "WR_TT,Wheels,Tyres,Yes,extra,fields"]
     spark.createDataFrame([(t,) for t in bad], "value string").coalesce(1).write.mode("overwrite").text(
         f"{scratch}/in/{FEED_FILES['erp_px_cat_g1v2']}")
     with pytest.raises(loads.LoadFailed):
-        loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r2")
+        loads.load_bronze_from_csv(spark, f"{scratch}/in", wh, "r2", max_rejected_share=0.01)
     assert [r["id"] for r in wh.read("bronze", "erp_px_cat_g1v2").collect()] == ["WR_TT"]
     assert wh.read("bronze", "erp_px_cat_g1v2").count() == 1
 
