@@ -29,7 +29,7 @@ from strata.llm.words import hash_words, scramble
 from strata.session import shared_dir
 
 #: N-grams in one part of a level, on average.
-PART_ROWS = 1_000_000
+PART_ROWS = 400_000
 #: Counted n-grams that meet in one task, on average, before rare ones are left out.
 COUNTED_ROWS = 1_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
@@ -238,7 +238,7 @@ def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.
         size = np.concatenate(sizes)
         return ids, np.cumsum(size) - size, np.concatenate(tokens)
 
-    for batch in batches:
+    for batch in (b.slice(a, 1000) for b in batches for a in range(0, b.num_rows, 1000)):
         names = batch.column(0).to_pylist()
         for words in hash_words(batch.column(1)):
             n = len(words.bounds) - 1
@@ -250,6 +250,11 @@ def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.
                 ids, sizes, tokens = [], [], []
     if ids:
         yield block()
+    pa.default_memory_pool().release_unused()  # workers stay for later tasks
+
+
+_PACKED = "range long, keys binary, counts binary, lower binary"
+_COUNTED = "context long, word long, n long, lower double"
 
 
 def _pack_counts(key: np.ndarray, n: np.ndarray, lower: np.ndarray, ranges: int) -> pa.RecordBatch:
@@ -272,7 +277,7 @@ def _merge_counts(least: int):
                          for name, kind in (("keys", np.int64), ("counts", np.uint32), ("lower", np.uint16)))
         order = np.argsort(key, kind="stable")
         key = key[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
         total = np.add.reduceat(n[order].astype(np.int64), first) if len(key) else n
         kept = total >= least
         key, lower = key[first][kept], lower[order][first][kept]
@@ -319,11 +324,13 @@ def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, tokens in _token_blocks(batches):
-            word, n = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+            word, n = np.unique(tokens.view(np.int64), return_counts=True)
+            yield _pack_counts(word, n, np.zeros(len(word)), partitions)
 
-    words = _stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                    f"{folder}/words")
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = _stored(
+        texts.mapInArrow(count_words, _PACKED).groupBy("range").applyInArrow(_merge_counts(1), _COUNTED)
+        .select((F.shiftleft("context", 32) + F.col("word")).alias("word"), "n"), f"{folder}/words")
     size = words.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
                      F.count(F.when(F.col("n") == 1, 1)).alias("once"),
                      F.count(F.when(F.col("n") == 2, 1)).alias("twice")).first()
@@ -351,8 +358,8 @@ def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
 
         ranges = max(1, size.tokens // COUNTED_ROWS)
         counted = _stored(
-            texts.mapInArrow(count_ngrams, "range long, keys binary, counts binary, lower binary").groupBy("range")
-            .applyInArrow(_merge_counts(least), "context long, word long, n long, lower double"), f"{folder}/counted-{k}")
+            texts.mapInArrow(count_ngrams, _PACKED).groupBy("range")
+            .applyInArrow(_merge_counts(least), _COUNTED), f"{folder}/counted-{k}")
         total = counted.count()
 
         def smooth(context: np.ndarray, n: np.ndarray, lower: np.ndarray, first: int, span: int,
