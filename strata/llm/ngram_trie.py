@@ -33,7 +33,7 @@ PART_ROWS = 400_000
 #: Counted n-grams that meet in one task, on average, before rare ones are left out.
 COUNTED_ROWS = 1_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 200_000
 #: The token after the last word of a text. It is also the context of the first word.
 END = np.uint64(1)
 #: Quantised log10 probabilities cover this many powers of ten.
