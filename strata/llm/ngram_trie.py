@@ -16,7 +16,6 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ from strata.session import shared_dir
 PART_ROWS = 400_000
 #: Counted n-grams that meet in one task, on average, before rare ones are left out.
 COUNTED_ROWS = 1_000_000
+#: Bytes of text whose counted words meet in one task, on average.
+COUNTED_BYTES = 8_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
 BLOCK_TOKENS = 200_000
 #: The token after the last word of a text. It is also the context of the first word.
@@ -157,10 +158,23 @@ def _write_part(folder: str, part: int, context: np.ndarray, span: int, **arrays
     store.move(own, f"{path}/{part}.arrow")
 
 
-@lru_cache(maxsize=4096)
+_mapped: dict[str, Part] = {}
+
+
 def _part(folder: str, part: int) -> Part:
+    """A part of a level. Parts of other models are let go, as Python workers outlive the models they used."""
+    path = f"{folder}/{part}.arrow"
+    if path not in _mapped:
+        model = folder.rpartition("/")[0] + "/"
+        for other in [p for p in _mapped if not p.startswith(model)]:
+            del _mapped[other]
+        _mapped[path] = _map_part(path)
+    return _mapped[path]
+
+
+def _map_part(uri: str) -> Part:
     """Map a part into memory; from a remote store it is first copied to the executor's own folder."""
-    store, path = pafs.FileSystem.from_uri(f"{folder}/{part}.arrow")
+    store, path = pafs.FileSystem.from_uri(uri)
     if not isinstance(store, pafs.LocalFileSystem):
         local = os.path.join(SparkFiles.getRootDirectory(), path.replace("/", "_"))
         if not os.path.exists(local):
@@ -258,15 +272,15 @@ _COUNTED = "context long, word long, n long, lower double"
 
 
 def _pack_counts(key: np.ndarray, n: np.ndarray, lower: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Counted n-grams as packed arrays, one row per hash range; sorted keys compress to half their size."""
+    """Counted n-grams as packed arrays, one row per hash range met; sorted keys compress to half their size."""
     where = (scramble(key.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
     order = np.argsort(where, kind="stable")
-    cut = np.searchsorted(where[order], np.arange(1, ranges))
+    met, first = np.unique(where[order], return_index=True)
 
     def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values[order], cut)], pa.binary())
+        return pa.array([part.tobytes() for part in np.split(values[order], first)[1:]], pa.binary())
 
-    return pa.record_batch({"range": pa.array(np.arange(ranges)), "keys": packed(key),
+    return pa.record_batch({"range": pa.array(met, pa.int64()), "keys": packed(key),
                             "counts": packed(n.astype(np.uint32)), "lower": packed(quantise(lower))})
 
 
@@ -325,9 +339,10 @@ def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, tokens in _token_blocks(batches):
             word, n = np.unique(tokens.view(np.int64), return_counts=True)
-            yield _pack_counts(word, n, np.zeros(len(word)), partitions)
+            yield _pack_counts(word, n, np.zeros(len(word)), word_ranges)
 
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    word_ranges = max(1, size // COUNTED_BYTES)
     words = _stored(
         texts.mapInArrow(count_words, _PACKED).groupBy("range").applyInArrow(_merge_counts(1), _COUNTED)
         .select((F.shiftleft("context", 32) + F.col("word")).alias("word"), "n"), f"{folder}/words")
