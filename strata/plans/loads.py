@@ -132,7 +132,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
         if feed not in RAW_SCHEMAS:
             continue
         of_feed = judged.where(F.col("feed") == feed)
-        step.table(feed, lambda f=feed, j=of_feed: feeds.typed_rows(j, f), rows_read=of_feed.count)
+        step.table(feed, lambda f=feed, j=of_feed: feeds.typed_rows(j, f, keep=()), rows_read=of_feed.count)
         summary.append(feed)
     # A feed that has never delivered a file still gets its (empty) raw table.
     for feed, schema in RAW_SCHEMAS.items():
@@ -156,7 +156,7 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """Replace each raw table with the typed accepted lines of its feed, and the quarantine with the rejected ones."""
-    tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed) for feed in RAW_SCHEMAS}
+    tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed, keep=()) for feed in RAW_SCHEMAS}
     tables["quarantine"] = quarantined(judged)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         rows = pool.map(lambda item: warehouse.write(item[1], "bronze", item[0], run_id), tables.items())

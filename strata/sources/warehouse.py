@@ -123,9 +123,19 @@ class Warehouse:
             f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ") "
         with _CATALOG_LOCK:
             self._create_layer(layer)
+            if schema is not None and self._has_columns(f"{layer}.{table}", schema):
+                # Readers find the old version or the new one, never a missing table.
+                self.spark.sql(f"ALTER TABLE {layer}.{table} SET LOCATION '{path}'")
+                return
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
             self.spark.sql(f"CREATE TABLE {layer}.{table} {columns}USING parquet LOCATION '{path}'")
 
+    def _has_columns(self, name: str, schema: T.StructType) -> bool:
+        """Whether the catalog has a table of this name with exactly these columns."""
+        return self.spark.catalog.tableExists(name) and [
+            (c.name, c.dataType) for c in self.spark.catalog.listColumns(name)] == [
+            (f.name, f.dataType.simpleString()) for f in schema.fields]
+
     def completed(self, run_id: str) -> dict[tuple[str, str], int]:
         """Tables the run ``run_id`` committed, with their row counts."""
         rows = self.commits().where(F.col("run_id") == run_id).select("layer", "table_name", "rows").collect()
@@ -148,4 +158,4 @@ class Warehouse:
         latest = self.commits().groupBy("layer", "table_name").agg(
             F.max(F.struct("committed_at", "path")).alias("v")).select("layer", "table_name", "v.path").collect()
         for r in latest:
-            self._register(r["layer"], r["table_name"], r["path"])
+            self._register(r["layer"], r["table_name"], r["path"], self.spark.read.parquet(r["path"]).schema)

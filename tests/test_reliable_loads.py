@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from strata.functions import parse_compact_date, parse_iso_date
 from strata.jobs.feeds import feed_lines
 from strata.jobs.profiles import sample_rows_for_review
+from strata.jobs.streams import stream_feed_ingest
 from strata.plans.increments import SalesAppender
+from strata.plans.loads import load_bronze
 from strata.plans.silver import load_time
+from strata.schemas import RAW_SCHEMAS
 from strata.sources.raw import read_raw
 from strata.sources.warehouse import Warehouse
 
@@ -75,3 +78,44 @@ def test_small_dimension_is_stored_in_few_files(spark, data_dir, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sum(f.endswith(".parquet") for f in os.listdir(f"{scratch}/dim")) < 10
+
+
+def test_refreshed_table_stays_in_the_catalog(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.write(spark.range(3), "silver", "refreshed", "first")
+    statements = []
+    monkeypatch.setattr(wh, "spark", _Recorder(spark, statements))
+    wh.write(spark.range(5), "silver", "refreshed", "second")
+    assert not any(s.startswith("DROP") for s in statements)
+    assert spark.table("silver.refreshed").count() == 5
+    wh.write(spark.range(2).withColumn("more", F.lit("x")), "silver", "refreshed", "third")
+    assert spark.table("silver.refreshed").columns == ["id", "more"] and spark.table("silver.refreshed").count() == 2
+
+
+class _Recorder:
+    """A session that keeps the SQL statements it is given."""
+
+    def __init__(self, spark, statements):
+        self._spark, self._statements = spark, statements
+
+    def sql(self, statement):
+        self._statements.append(statement)
+        return self._spark.sql(statement)
+
+    def __getattr__(self, name):
+        return getattr(self._spark, name)
+
+
+def test_raw_tables_have_their_declared_columns(spark, data_dir, scratch):
+    wh = Warehouse(spark, scratch, register=False)
+    load_bronze(spark, feed_lines(spark, f"{data_dir}/sf0.001"), wh, "run")
+    assert {name: wh.read("bronze", name).columns for name in RAW_SCHEMAS} == {
+        name: schema.names for name, schema in RAW_SCHEMAS.items()}
+
+
+def test_stream_job_goes_on_where_it_stopped(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    first = stream_feed_ingest(spark, base, f"{scratch}/state").count()
+    batches = os.listdir(f"{scratch}/state/checkpoint/commits")
+    assert stream_feed_ingest(spark, base, f"{scratch}/state").count() == first > 0
+    assert os.listdir(f"{scratch}/state/checkpoint/commits") == batches
