@@ -18,6 +18,8 @@ from strata.session import shared_dir
 
 #: Rounding thresholds are found to one part in this many of the unit interval.
 ROUNDING_STEPS = 1 << 15
+#: The documents of one source meet its figures in so many groups, so a large source is no one task's.
+SPREAD = 64
 
 
 def word_count(text: Column) -> Column:
@@ -103,41 +105,45 @@ def tilted_rate(exponent: Column, ceiling: float) -> Column:
     return F.lit(float(ceiling)) / (1 + (ceiling - 1) * F.exp(F.least(-exponent, F.lit(700.0))))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                ceiling: float = 2.0, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
-    """Decide how often every document enters the mix.
+def _with_source_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source's one row in ``figures``, which is repeated ``SPREAD`` times."""
+    part = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SPREAD))
+    repeated = figures.withColumnRenamed("source", "of_source").withColumn(
+        "of_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.join(repeated, rows["source"].eqNullSafe(repeated["of_source"]) & (part == repeated["of_part"])
+                     ).drop("of_source", "of_part")
 
-    ``docs`` needs ``doc_id``, ``source`` and ``text``. A document's size is its number of words
-    (null text: 0); see ``source_targets`` for the targets. Returns one row per document:
-    ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (its words in the mix,
-    repeats counted), ``copies`` and ``rate``. Documents without words get no copies. A null source is
-    a source of its own. Whole copies are chosen by rate and a hash of the id, so reruns agree, and a
-    source's total misses its target by about one document at most.
-    """
-    shared_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, ceiling).checkpoint()
-    numbered = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target")
-    full = F.col("target") >= F.col("source_size") * ceiling
-    sizes = (numbered.where((F.col("size") > 0) & ~full)
-             .groupBy("source_no", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    tilts = _tilts(sizes, targets.where(~full), ceiling, tolerance, max_steps)
 
+def _in_line(rows: DataFrame, ceiling: float) -> DataFrame:
+    """Add each document's ``rate``, its ``whole`` copies and its ``place`` in line for one ``more``."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
-    rate = (F.when(F.col("size") == 0, 0.0).when(full, float(ceiling))
+    rate = (F.when(F.col("size") == 0, 0.0).when(F.col("tilt").isNull(), float(ceiling))
             .otherwise(tilted_rate(F.col("tilt") * F.col("size"), ceiling)))
-    rated = (
-        numbered.join(tilts, "source_no", "left")
-        .withColumn("rate", rate)
+    return (
+        rows.withColumn("rate", rate)
         .withColumn("whole", F.floor(F.col("rate") + 1e-9))
-        # Documents whose fraction beats their draw by most come first in line for one more copy.
+        # Documents whose fraction beats their draw by most come first.
         .withColumn("place", F.floor((1 - (F.col("rate") - F.col("whole")) + draw) * ROUNDING_STEPS))
         .withColumn("more", (F.col("whole") + 1 <= ceiling) & (F.col("size") > 0))
     )
+
+
+def _source_figures(sized: DataFrame, weights: tuple[float, ...], share: float, ceiling: float, tolerance: float,
+                    max_steps: int) -> DataFrame:
+    """What decides the copies of a source's documents: ``source``, ``source_size``, ``target``, ``tilt``, ``last_place``.
+
+    A source that is taken to the ceiling has no tilt.
+    """
+    sizes = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    targets = source_targets(totals, weights, share, ceiling).checkpoint()
+    below = targets.where(F.col("target") < F.col("source_size") * ceiling)
+    numbered = sizes.where("size > 0").join(below, sizes["source"].eqNullSafe(below["source"])).select(
+        "source_no", "size", "n").checkpoint()
+    tilted = targets.join(_tilts(numbered, below, ceiling, tolerance, max_steps), "source_no", "left").checkpoint()
+
     # A line has at most 2 * ROUNDING_STEPS places however many documents stand in it.
-    line = rated.groupBy("source_no", "target", "place").agg(
+    line = _in_line(_with_source_figures(sized, tilted), ceiling).groupBy("source_no", "target", "place").agg(
         F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).alias("extra"),
         F.sum(F.col("size") * F.col("whole")).alias("sure"))
     of_source = Window.partitionBy("source_no")
@@ -148,20 +154,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .groupBy("source_no")
         .agg(F.max(F.when(F.col("middle") < F.col("missing"), F.col("place"))).alias("last_place"))
     )
-    copies = F.col("whole") + F.when(F.col("more") & (F.col("place") <= F.col("last_place")), 1).otherwise(0)
-    return (
-        rated.join(last, "source_no", "left")
-        .withColumn("copies", copies.cast("int"))
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                "copies", "rate")
-    )
+    return tilted.join(last, "source_no", "left").select(
+        "source", "source_size", "target", "tilt", "last_place").checkpoint()
+
+
+def _with_copies(docs: DataFrame, weights: tuple[float, ...], share: float, ceiling: float, tolerance: float,
+                 max_steps: int) -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, with its ``copies`` and what they follow from."""
+    shared_dir(docs.sparkSession)
+    size = word_count(F.col("text")).alias("size")
+    sized = docs.select("doc_id", "source", size).checkpoint()
+    figures = _source_figures(sized, weights, share, ceiling, tolerance, max_steps)
+    rows = docs.select("doc_id", "source", size, F.struct(*docs.columns).alias("row"))
+    one_more = F.when(F.col("more") & (F.col("place") <= F.col("last_place")), 1).otherwise(0)
+    return _in_line(_with_source_figures(rows, figures), ceiling).withColumn(
+        "copies", (F.col("whole") + one_more).cast("int"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+                ceiling: float = 2.0, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
+    """Decide how often every document enters the mix.
+
+    ``docs`` needs ``doc_id``, ``source`` and ``text``. A document's size is its number of words
+    (null text: 0); see ``source_targets`` for the targets. Returns one row per row of ``docs``:
+    ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (its words in the mix,
+    repeats counted), ``copies`` and ``rate``. Documents without words get no copies. A null source is
+    a source of its own. Whole copies are chosen by rate and a hash of the id, so reruns agree, and a
+    source's total misses its target by about one document at most; rows with the same id (or none)
+    and size are decided alike.
+    """
+    return _with_copies(docs.select("doc_id", "source", "text"), weights, share, ceiling, tolerance, max_steps).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "rate")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document of ``docs`` as many times as ``mix_sources`` takes it.
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+                    ceiling: float = 2.0, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
+    """The mix itself: every row of ``docs`` as many times as ``mix_sources`` takes it.
 
-    All columns stay; ``mix_copy`` numbers the copies of a document from 1.
+    All columns stay; ``mix_copy`` numbers the copies of a row from 1 and replaces a column of that name.
     """
-    chosen = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("mix_copies"))
-    return (docs.drop("mix_copies", "mix_copy").join(chosen, "doc_id")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).drop("mix_copies"))
+    rows = _with_copies(docs.drop("mix_copy"), weights, share, ceiling, tolerance, max_steps)
+    return rows.where("copies > 0").select(
+        "row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("mix_copy"))

@@ -124,6 +124,15 @@ def test_mix_meets_targets(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_holds_repeated_rows_and_missing_ids(spark, docs):
+    repeated = docs.union(docs.where("doc_id < 20")).union(docs.selectExpr("CAST(NULL AS LONG)", "text", "lang", "source", "copies"))
+    taken = mixing.mix_sources(repeated).collect()
+    assert len(taken) == repeated.count()
+    mixed = mixing.mixed_documents(repeated)
+    assert mixed.columns == [*docs.columns, "mix_copy"]
+    assert Counter(r.doc_id for r in mixed.collect()) == sum((Counter({r.doc_id: r.copies}) for r in taken), Counter())
+
+
 def test_source_targets_stop_at_twice_the_size(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 10)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sources).collect()}
