@@ -136,7 +136,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
         summary.append(feed)
     # A feed that has never delivered a file still gets its (empty) raw table.
     for feed, schema in RAW_SCHEMAS.items():
-        if feed not in summary and warehouse.current_path("bronze", feed) is None:
+        if feed not in summary and not warehouse.exists("bronze", feed):
             step.table(feed, lambda s=schema: spark.createDataFrame([], s), rows_read=lambda: 0)
     # Rejected lines are kept even if a table then fails.
     warehouse.write(quarantined(judged), "bronze", "quarantine", run_id)

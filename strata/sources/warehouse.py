@@ -7,21 +7,23 @@ is complete: the write is committed by
 appending one row to the table's commit log (``<root>/_commits/<layer>/<table>``) and repointing the
 catalog table ``<layer>.<table>`` at the new folder. Readers therefore never see
 a half-written table, a failed write leaves the previous version current, and a
-restarted run can tell from the log which tables it already finished.
+restarted run can tell from the log which tables it already finished. ``append`` adds
+files to the current version; earlier files stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = ("layer string, table_name string, run_id string, path string, rows long, "
-                 "committed_at timestamp")
+                 "committed_at timestamp, columns string")
 AUDIT_SCHEMA = ("run_id string, layer string, table_name string, rows_read long, rows_written long, "
                 "status string, error string, seconds double, recorded_at timestamp")
 
@@ -111,7 +113,7 @@ class Warehouse:
                schema: T.StructType | None = None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = f"{self.commits_path}/{layer}/{table}/{uuid.uuid4().hex}"
-        (self.spark.createDataFrame([(layer, table, run_id, path, rows, stamp)], COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(layer, table, run_id, path, rows, stamp, schema and schema.json())], COMMIT_SCHEMA)
          .coalesce(1).write.mode("errorifexists").parquet(entry))
         self._register(layer, table, path, schema)
 
@@ -141,21 +143,42 @@ class Warehouse:
         rows = self.commits().where(F.col("run_id") == run_id).select("layer", "table_name", "rows").collect()
         return {(r["layer"], r["table_name"]): r["rows"] for r in rows}
 
-    def current_path(self, layer: str, table: str) -> str | None:
-        """Folder of the newest committed version of a table, or None."""
-        latest = self.commits(layer, table).orderBy(F.col("committed_at").desc()).select("path").first()
-        return None if latest is None else latest["path"]
+    def append(self, df: DataFrame, layer: str, table: str) -> int:
+        """Add the rows of ``df`` to the current version of a table; returns their number.
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The newest committed version of a table."""
-        path = self.current_path(layer, table)
-        if path is None:
+        ``df`` may have columns beyond the table's: they are stored, and ``read`` returns them on request.
+        """
+        obs = Observation(f"appended_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        path = self._current(layer, table)["path"]
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        if self.register:
+            self.spark.catalog.refreshTable(f"{layer}.{table}")
+        return int(obs.get["rows"])
+
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether a version of the table was committed."""
+        return not self.commits(layer, table).isEmpty()
+
+    def _current(self, layer: str, table: str) -> Row:
+        latest = self.commits(layer, table).orderBy(F.col("committed_at").desc()).first()
+        if latest is None:
             raise KeyError(f"{layer}.{table} has no committed version")
-        return self.spark.read.parquet(path)
+        return latest
+
+    def _read_version(self, path: str, columns: str | None, more: tuple[T.StructField, ...] = ()) -> DataFrame:
+        if columns is None:
+            return self.spark.read.parquet(path)
+        fields = T.StructType.fromJson(json.loads(columns)).fields
+        return self.spark.read.schema(T.StructType([*fields, *more])).parquet(path)
+
+    def read(self, layer: str, table: str, more: tuple[T.StructField, ...] = ()) -> DataFrame:
+        """The newest committed version of a table, with columns ``more`` that appended rows may have (else null)."""
+        latest = self._current(layer, table)
+        return self._read_version(latest["path"], latest["columns"], more)
 
     def republish(self) -> None:
         """Point every catalog table at its newest committed version (after a restart)."""
         latest = self.commits().groupBy("layer", "table_name").agg(
-            F.max(F.struct("committed_at", "path")).alias("v")).select("layer", "table_name", "v.path").collect()
+            F.max(F.struct("committed_at", "path", "columns")).alias("v")).select("layer", "table_name", "v.*").collect()
         for r in latest:
-            self._register(r["layer"], r["table_name"], r["path"], self.spark.read.parquet(r["path"]).schema)
+            self._register(r["layer"], r["table_name"], r["path"], self._read_version(r["path"], r["columns"]).schema)

@@ -194,7 +194,7 @@ def test_sales_append_adds_each_file_once(spark, data_dir, scratch):
     first = appender.append(lines)
     assert first > 0
     assert appender.append(lines) == 0  # a rerun over the same deliveries adds nothing
-    table = appender.table()
+    table = appender.appended()
     assert table.count() == first
     assert table.select("file_name", "line_no").distinct().count() == first
 

@@ -13,7 +13,7 @@ from strata.jobs.profiles import sample_rows_for_review
 from strata.jobs.streams import stream_feed_ingest
 from strata.plans.increments import SalesAppender
 from strata.plans.loads import load_bronze
-from strata.plans.silver import load_time
+from strata.plans.silver import load_time, silver_sales
 from strata.schemas import RAW_SCHEMAS
 from strata.sources.raw import read_raw
 from strata.sources.warehouse import Warehouse
@@ -27,10 +27,24 @@ def test_sales_file_in_two_parts_ends_complete(spark, data_dir, scratch):
     first, rest = appender.append(lines.where("line_no <= 10")), appender.append(lines)
     assert first > 0 and rest > 0
     whole = SalesAppender(spark, Warehouse(spark, f"{scratch}/whole", register=False))
-    assert whole.append(lines) == first + rest == appender.table().count()
+    assert whole.append(lines) == first + rest == appender.appended().count()
     assert appender.append(lines) == 0
 
 
+def test_sales_are_appended_to_the_stored_cleaned_table(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    warehouse = Warehouse(spark, scratch)
+    stored = warehouse.write(silver_sales(read_raw(spark, base, "crm_sales_details")), "silver", "crm_sales_details", "first")
+    columns = warehouse.read("silver", "crm_sales_details").columns
+    files = set(warehouse.read("silver", "crm_sales_details").inputFiles())
+    assert spark.table("silver.crm_sales_details").count() == stored
+    added = SalesAppender(spark, warehouse).append(feed_lines(spark, base))
+    after = warehouse.read("silver", "crm_sales_details")
+    assert added > 0 and after.columns == columns == spark.table("silver.crm_sales_details").columns
+    assert after.count() == spark.table("silver.crm_sales_details").count() == stored + added
+    assert files < set(after.inputFiles())
+
+
 def test_load_time_is_stored_as_given_in_any_time_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
