@@ -8,6 +8,7 @@ consistently: the same value in the item must be the same value in the document.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ LITERALS = 3
 _NUMBER, _UNIT, _NAME = np.uint64(2), np.uint64(3), np.uint64(4)
 _word_bytes = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 _stops = np.array([chr(b) in '\n.!?:;"|' for b in range(256)])
-_SCHEMA = "id long, window long, slots array<long>"
+_SCHEMA = "id long, place long, window long, words array<long>, open long"
 
 
 def _hash_of(words: tuple[str, ...]) -> np.ndarray:
@@ -68,10 +69,10 @@ def canonical_words(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def template_windows(texts: DataFrame, size: int, members: np.ndarray | None = None) -> DataFrame:
-    """Template windows of all whole texts (columns id, text): ``id``, ``window`` and ``slots``.
+    """Template windows of all whole texts (columns id, text): ``id``, ``place``, ``window``, ``words`` and ``open``.
 
-    ``slots`` has the word hashes behind the placeholders, 0 elsewhere. With ``members``, only windows that
-    pass this filter are returned.
+    ``place`` counts words from the start of the text. ``words`` has the hashes of the window's words, and bit
+    k of ``open`` says that word k is a placeholder. With ``members``, only windows that pass this filter are returned.
     """
     known = None if members is None else texts.sparkSession.sparkContext.broadcast(members)
 
@@ -89,50 +90,85 @@ def template_windows(texts: DataFrame, size: int, members: np.ndarray | None = N
                 if known is not None:
                     good &= may_contain(known.value, found)
                 at = np.flatnonzero(good)
-                values = np.where(template == words, np.uint64(0), words)[at[:, None] + np.arange(size)]
+                span = at[:, None] + np.arange(size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[at]], pa.int64()), pa.array(found[at].view(np.int64)),
+                    [pa.array(ids[owner[at]], pa.int64()), pa.array(at - bounds[owner[at] - a], pa.int64()),
+                     pa.array(found[at].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()),
-                                              pa.array(values.ravel().view(np.int64)))],
-                    names=["id", "window", "slots"])
+                                              pa.array(words[span].ravel().view(np.int64))),
+                     pa.array((template != words)[span] @ (1 << np.arange(size)), pa.int64())],
+                    names=["id", "place", "window", "words", "open"])
 
     return texts.mapInArrow(run, _SCHEMA)
 
 
+def _occurrences(at: np.ndarray, place: np.ndarray) -> list[list[int]]:
+    """Split matches (word ``at`` of a document, ``place`` in the item) into copies of the item.
+
+    A copy goes through the item from front to back, so a step back starts the next one. Each word of the
+    document takes part once.
+    """
+    runs: list[list[int]] = [[]]
+    last = -1
+    for _, same in itertools.groupby(np.lexsort((place, at)).tolist(), at.__getitem__):
+        rows = list(same)
+        row = next((k for k in rows if place[k] > last), None)
+        if row is None:
+            runs.append([])
+            row = rows[0]
+        runs[-1].append(row)
+        last = place[row]
+    return runs
+
+
+def _agreement(slots: np.ndarray, values: np.ndarray) -> float:
+    """Share of slots whose value has its most frequent counterpart; 1 without slots."""
+    if not len(slots):
+        return 1.0
+    pairs, n = np.unique(np.stack([slots, values]), axis=1, return_counts=True)
+    return float(np.maximum.reduceat(n, np.unique(pairs[0], return_index=True)[1]).sum() / len(slots))
+
+
+def _judge(share: float):
+    """Slot agreement of one document and item: the best of its copies, or of all matches together."""
+    def judge(pair: pa.Table) -> pa.Table:
+        at, place, opened = (pair[k].to_numpy() for k in ("at", "place", "open"))
+        item, words = (pair[k].combine_chunks().flatten().to_numpy().reshape(len(at), -1) for k in ("item_words", "words"))
+        is_slot = (opened[:, None] >> np.arange(item.shape[1]) & 1).astype(bool)
+        runs = _occurrences(at, place)
+        whole = [run for run in runs if len(run) >= share * pair["n_windows"][0].as_py()]
+        best = max(_agreement(item[rows][is_slot[rows]], words[rows][is_slot[rows]]) for rows in [sum(runs, []), *whole])
+        return pa.table({"doc_id": pair["doc_id"][:1], "item_id": pair["item_id"][:1], "coverage": pair["coverage"][:1],
+                         "slot_agreement": [best]})
+    return judge
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.75,
                        agreement: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``coverage``, ``slot_agreement``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; null texts are empty. Words are
     runs of ASCII letters, digits and non-ASCII characters without regard to the case of Latin letters. ``coverage`` is the
-    share of the item's different template windows of ``size`` words that the document holds, at least
+    share of the item's template windows of ``size`` words that the document holds, at least
     ``share``. ``slot_agreement`` is the share of the item's slots whose value is matched by its most frequent
-    counterpart, at least ``agreement`` (1 without slots). Items without a window of ``LITERALS`` plain words
-    are too short or too general to be found.
+    counterpart, at least ``agreement`` (1 without slots). A document can hold several copies of an item, each filled
+    in its own way, so every copy that has ``share`` of the windows is judged by itself and the best one counts.
+    Items without a window of ``LITERALS`` plain words are too short or too general to be found.
     """
-    items = (
-        template_windows(benchmark.select("item_id", "text"), size)
-        .groupBy(F.col("id").alias("item_id"), "window").agg(F.min("slots").alias("item_slots")).checkpoint()
-    )
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    items = template_windows(benchmark.select("item_id", "text"), size).withColumnsRenamed(
+        {"id": "item_id", "words": "item_words"}).checkpoint()
+    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
     hits = (
         template_windows(docs.select("doc_id", "text"), size, build_filter(items.select("window")))
-        .withColumnRenamed("id", "doc_id").join(items, "window").checkpoint()
+        .select(F.col("id").alias("doc_id"), F.col("place").alias("at"), "window", "words").join(items, "window").checkpoint()
     )
     held = (
-        hits.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n"))
+        hits.groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("n"))
         .join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows")).where(F.col("coverage") >= share)
     )
-    filled = (
-        hits.select("doc_id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-        .where("slot.item_slots <> 0")
-        .groupBy("doc_id", "item_id", "slot").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id", "item_id", "slot.item_slots").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
-        .groupBy("doc_id", "item_id").agg((F.sum("same") / F.sum("n")).alias("slot_agreement"))
-    )
     return (
-        held.join(filled, ["doc_id", "item_id"], "left")
-        .select("doc_id", "item_id", "coverage", F.coalesce("slot_agreement", F.lit(1.0)).alias("slot_agreement"))
+        hits.join(held, ["doc_id", "item_id"]).groupBy("doc_id", "item_id")
+        .applyInArrow(_judge(share), "doc_id long, item_id long, coverage double, slot_agreement double")
         .where(F.col("slot_agreement") >= agreement)
     )
 

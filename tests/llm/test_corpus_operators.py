@@ -243,6 +243,20 @@ def test_contamination_with_changed_numbers(spark, docs):
     assert decontaminate.find_contamination(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_contamination_by_several_copies_of_a_template(spark):
+    # Made-up items of one template: a worksheet with all of them, and one item beside two other fillings.
+    ask = "On monday {0} buys {1} green pears at the market, then {0} sells {2} of them, so what is left for {0} of the {1} pears?"
+    items = [ask.format(*v) for v in (("Tom", 9, 4), ("Eva", 7, 2), ("Max", 8, 5))]
+    other = [ask.format(*v) for v in (("Ida", 31, 12), ("Leo", 44, 13))]
+    mixed_up = "On monday Ida buys 3 green pears at the market, then Leo sells 5 of them, so what is left for Kim of the 6 pears?"
+    texts = ["\n".join(items), " ".join([other[0], items[0], other[1]]), mixed_up]
+    got = decontaminate.find_contamination(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), agreement=0.75).collect()
+    assert {(r.doc_id, r.item_id): (r.coverage, r.slot_agreement) for r in got} == {
+        (d, i): (1.0, 1.0) for d in (0, 1) for i in range(3)}
+
+
 def test_license_templates_and_phrases(spark, rows):
     automaton = WordAutomaton({"x": ['made by <<beginOptional>>the<<endOptional>> <<var;match="[a-z]+">> corp']})
     accepts = lambda text: automaton.match(split_words(text), 0)[1] == {"x"}
