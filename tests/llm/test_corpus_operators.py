@@ -257,6 +257,18 @@ def test_contamination_by_several_copies_of_a_template(spark):
         (d, i): (1.0, 1.0) for d in (0, 1) for i in range(3)}
 
 
+def test_contamination_with_changed_names_and_case(spark):
+    # Made-up items: a name that opens sentences, and German nouns, whose capitals a lower-cased copy lacks.
+    apples = "Tom has 5 red apples. Tom gives 2 apples to Anna. How many apples does Tom have left?"
+    baker = "Der Bäcker verkauft am Morgen frische Brötchen und Kuchen an die Kinder aus der Schule neben dem Bahnhof."
+    texts = [apples.replace("Tom", "Ben"), apples.replace("Tom", "Ben").replace("5", "8"), apples.lower(), apples.upper(),
+             baker, baker.lower(), baker.upper().replace("Ä", "ä").replace("Ö", "ö"), "Tom has 5 red apples. Anna has none."]
+    got = decontaminate.find_contamination(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, apples), (2, baker)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)}
+
+
 def test_license_templates_and_phrases(spark, rows):
     automaton = WordAutomaton({"x": ['made by <<beginOptional>>the<<endOptional>> <<var;match="[a-z]+">> corp']})
     accepts = lambda text: automaton.match(split_words(text), 0)[1] == {"x"}
