@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|head|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|iframe|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*(?<!/)>.*?(?:</svg\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)
@@ -29,11 +30,11 @@ _WORD = re.compile(r"[A-Za-z]+")
 
 #: Tags inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup svg time tt u var wbr".split())
 #: Tags that hold other blocks and can be the home of an article.
 CONTAINERS = frozenset("body main article section div td center".split())
-#: Tags without an end tag.
-VOID = frozenset("area base col embed hr input link meta param source track".split())
+#: Tags without an end tag, and head, whose end tag may be left out: all in it is skipped by itself.
+VOID = frozenset("area base col embed head hr input link meta param source track".split())
 #: A new one of these ends an open one of the same group.
 ENDED_BY_NEXT = {tag: group for group in (
     frozenset("p h1 h2 h3 h4 h5 h6".split()), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]),
@@ -45,6 +46,12 @@ SIDE_WORDS = frozenset(
     "cookies copyright disqus footer login masthead menu nav navbar navigation newsletter notice notices popup "
     "promo promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget header".split())
+#: Those of side matter that often is longer than the article.
+REPLY_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Side tags that some pages put around everything.
+WRAPPERS = frozenset("form header".split())
+#: A marked container is a wrapper if the text outside of marked ones is less than this share of its own.
+OUTSIDE, OUTSIDE_REPLIES = 0.25, 0.02
 
 
 @dataclass
@@ -53,8 +60,10 @@ class _Box:
     path: str
     depth: int
     parent: int
-    side: bool
+    mark: str  # why it may be side matter: "", "tag", "word" or "reply"
     article: bool
+    side: bool = False
+    holds_main: bool = False
 
 
 @dataclass
@@ -65,9 +74,48 @@ class ParsedPage:
     blocks: list[tuple[int, str, int]]
 
 
+def _mark(tag: str, names: list[tuple[str, str]], in_article: bool) -> str:
+    """Why an element may be side matter, by its tag and its names; the page's main parts never are."""
+    if tag in ("html", "body", "main"):
+        return ""
+    if tag in SIDE_TAGS and not (tag == "header" and in_article):
+        return "word" if tag in WRAPPERS else "tag"
+    if tag == "article":  # its classes tell of its subjects and parts, as in "comments-open"
+        words = {w.lower() for _, value in names for w in value.split()}
+    else:
+        words = {w.lower() for _, value in names for w in _WORD.findall(value)}
+    words &= SIDE_WORDS - {"header"} if in_article else SIDE_WORDS
+    return "" if not words else "word" if words.isdisjoint(REPLY_WORDS) else "reply"
+
+
+def _settle_sides(page: ParsedPage) -> None:
+    """Decide which marked containers are side matter; names such as "has-sidebar" also mark wrappers of the article."""
+    boxes = page.boxes
+    nearest, shut = [0] * len(boxes), [False] * len(boxes)
+    for k in range(1, len(boxes)):
+        nearest[k] = k if boxes[k].mark else nearest[boxes[k].parent]
+        shut[k] = shut[boxes[k].parent] or boxes[k].mark == "tag"
+    held, own = [0] * len(boxes), [0] * len(boxes)
+    for box, words, links in page.blocks:
+        if not shut[box]:
+            held[box] += max(0, len(words) - links)
+            own[nearest[box]] += max(0, len(words) - links)
+    for k in range(len(boxes) - 1, 0, -1):
+        held[boxes[k].parent] += held[k]
+    outside = own[0]
+    for k in range(1, len(boxes)):
+        box = boxes[k]
+        box.side = boxes[box.parent].side or box.mark != ""
+        if box.side and box.mark in ("word", "reply") and not boxes[box.parent].side:
+            limit = OUTSIDE if box.mark == "word" else OUTSIDE_REPLIES
+            if box.holds_main or (2 * held[k] > held[0] and outside < limit * held[k]):
+                box.side = False
+                outside += own[k]
+
+
 def parse_page(source: str) -> ParsedPage:
     """Split a page into text blocks, each under its nearest container; broken markup is allowed."""
-    boxes = [_Box("", "", 0, -1, False, False)]
+    boxes = [_Box("", "", 0, -1, "", False)]
     stack: list[tuple[str, int]] = [("", 0)]
     blocks: list[tuple[int, str, int]] = []
     pieces: list[str] = []
@@ -114,19 +162,24 @@ def parse_page(source: str) -> ParsedPage:
             stack.pop()
         above = boxes[stack[-1][1]]
         names = [(k.lower(), a or b or c) for k, a, b, c in _NAMED.findall(attributes)] if "=" in attributes else []
-        words = {w.lower() for _, value in names for w in _WORD.findall(value)}
-        side = above.side or tag in SIDE_TAGS - {"header"} or not words.isdisjoint(SIDE_WORDS - {"header"}) or (
-            (tag == "header" or "header" in words) and not above.article)
+        mark = _mark(tag, names, above.article)
         box = stack[-1][1]
-        if tag in CONTAINERS or side != above.side:
+        if tag in CONTAINERS or mark:
             shown = "".join("." + re.sub(r"\d+", "#", c) for k, value in names if k == "class" for c in sorted(value.split()))
             box = len(boxes)
-            boxes.append(_Box(tag, f"{above.path}/{tag}{shown}", above.depth + 1, stack[-1][1], side,
+            boxes.append(_Box(tag, f"{above.path}/{tag}{shown}", above.depth + 1, stack[-1][1], mark,
                               above.article or tag in ("article", "main")))
+            if tag == "main":
+                up = box
+                while up > 0 and not boxes[up].holds_main:
+                    boxes[up].holds_main = True
+                    up = boxes[up].parent
         stack.append((tag, box))
     pieces.append(source[at:])
     end_block()
-    return ParsedPage(boxes, blocks)
+    page = ParsedPage(boxes, blocks)
+    _settle_sides(page)
+    return page
 
 
 def score_containers(page: ParsedPage) -> dict[int, float]:

@@ -15,7 +15,7 @@ import pytest
 
 from strata.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_trie
 from strata.llm.chat_format import conversation_digests, format_conversations
-from strata.llm.html_text import extract_main_text
+from strata.llm.html_text import extract_main_text, main_text, parse_page
 from strata.llm.language_id import identify_languages, languages_of_documents, train_on
 from strata.llm.license_scan import WordAutomaton, scan_licenses, split_words
 from strata.llm.token_counts import WORD_END, PieceCounter, count_tokens
@@ -194,6 +194,21 @@ def test_article_follows_the_layout_of_its_host(spark):
     assert got[6].text == got[7].text == "" and got[0].n_chars == len(got[0].text)
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'>{}</body>",
+    "<body><div id=page class=no-comments>{}<div class=comments>Nice!</div></div><footer>(c)</footer></body>",
+    "<body><div>Posted in News</div><div class='content-sidebar-wrap'><main class=with-banner>{}</main></div></body>",
+    "<body><form id=all><article class='post comments-open tag-social'>{}</article></form></body>",
+    "<html><head><title>t</title><meta charset=utf-8><body>{}</body></html>",
+    "<html><head><title>t</title><script>x()</script>{}",
+    "<body><svg class=icon viewBox='0 0 1 1'/>{}</body>",
+    "<body><svg><text>icon</text></svg><div>{}</div><div class=comments>" + "<p>I do not agree with this at all." * 20 + "</div></body>",
+])
+def test_article_in_common_markup(page):
+    parts = ["The first part of the article.", "The second part, which is a little longer than that." * 4]
+    assert main_text(parse_page(page.format("".join(f"<p>{part}</p>" for part in parts))), None) == "\n".join(parts)
+
+
 def test_piece_counts_match_greedy_search(docs, rows):
     rng = random.Random(4)
     pieces = {tuple(rng.choices(b"abc", k=rng.randint(1, 5))) + (WORD_END,) * rng.randint(0, 1) for _ in range(60)}
