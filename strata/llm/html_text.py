@@ -3,8 +3,8 @@
 Every page scores its containers: how much of its running text a container holds and how little else.
 Pages then vote on the containers' paths (tags and classes, digits generalised), one ballot per
 host counted by Spark. In a second pass each page gives the text of the containers on its host's
-winning path, so an odd page follows the layout of its host; a page without that path uses its own
-best container.
+winning path, so an odd page follows the layout of its host; a page that has little of its text there, or
+no host, uses its own best container.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ REPLY_WORDS = frozenset("comment comments disqus replies respond".split())
 WRAPPERS = frozenset("form header".split())
 #: A marked container is a wrapper if the text outside of marked ones is less than this share of its own.
 OUTSIDE, OUTSIDE_REPLIES = 0.25, 0.02
+#: Least share of a page's running text on its host's winning path for the page to follow it.
+FAIR_SHARE = 1 / 3
 
 
 @dataclass
@@ -202,17 +204,24 @@ def score_containers(page: ParsedPage) -> dict[int, float]:
 
 
 def main_text(page: ParsedPage, path: str | None) -> str:
-    """Text of the containers on ``path``, or of the page's best one if none of them has text."""
+    """Text of the containers on ``path``, or of the page's best one if they hold under ``FAIR_SHARE`` of its running text."""
     scores = score_containers(page)
     if not scores:
         return ""
-    chosen = {k for k in scores if page.boxes[k].path == path}
-    if not chosen:
-        chosen = {max(scores, key=lambda k: (scores[k], page.boxes[k].depth, -k))}
-    inside = [False] * len(page.boxes)
-    for k, box in enumerate(page.boxes):
-        inside[k] = k in chosen or (box.parent >= 0 and inside[box.parent])
-    return "\n".join(text for box, text, _ in page.blocks if inside[box] and not page.boxes[box].side)
+
+    def inside(chosen: set[int]) -> list[tuple[int, str, int]]:
+        within = [False] * len(page.boxes)
+        for k, box in enumerate(page.boxes):
+            within[k] = k in chosen or (box.parent >= 0 and within[box.parent])
+        return [block for block in page.blocks if within[block[0]] and not page.boxes[block[0]].side]
+
+    def running(blocks: list[tuple[int, str, int]]) -> int:
+        return sum(max(0, len(text) - links) for _, text, links in blocks)
+
+    shown = inside({k for k in scores if page.boxes[k].path == path})
+    if not shown or running(shown) < FAIR_SHARE * running(inside({0})):
+        shown = inside({max(scores, key=lambda k: (scores[k], page.boxes[k].depth, -k))})
+    return "\n".join(text for _, text, _ in shown)
 
 
 def _ballots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,11 +256,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Character references are
     decoded, white space inside a block becomes one space, and blocks are joined by line feeds in
     page order. A null or empty page, or one without running text, gives an empty text. Pages with a
-    null url, or one without a host, vote together.
+    null url, or one without a host, have no vote and are judged by themselves.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    ballots = pages.select("host", "html").mapInArrow(_ballots, "host string, path string, depth int, votes double")
+    ballots = pages.where("host <> ''").select("host", "html").mapInArrow(_ballots, "host string, path string, depth int, votes double")
     winners = (
         ballots.groupBy("host", "path", "depth").agg(F.sum("votes").alias("votes"))
         .groupBy("host").agg(F.max(F.struct(F.round("votes", 6), "depth", "path")).alias("best"))

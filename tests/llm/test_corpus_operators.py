@@ -209,6 +209,20 @@ def test_article_in_common_markup(page):
     assert main_text(parse_page(page.format("".join(f"<p>{part}</p>" for part in parts))), None) == "\n".join(parts)
 
 
+def test_article_outside_the_layout_of_other_pages(spark):
+    # Made-up pages: most have their text in a plain box, where one page has a short note and pages without host a teaser.
+    usual = "<body><div>" + "<p>Plain text of a usual page." * 9 + "</div></body>"
+    odd = "<body><div>Posted in News</div><article>" + "<p>Text of an odd page." * 9 + "</article></body>"
+    even = "<body><div>" + "<p>Read this one too." * 9 + "</div><article>" + "<p>Text of an odd page." * 12 + "</article></body>"
+    pages = [(i, "http://a.example/x", usual) for i in range(5)] + [(5, "http://a.example/y", odd)]
+    pages += [(i, None, usual) for i in range(6, 11)] + [(11, None, odd), (12, None, even)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == got[6] == "\n".join(["Plain text of a usual page."] * 9)
+    assert got[5] == got[11] == "\n".join(["Text of an odd page."] * 9)
+    assert got[12].endswith("\n".join(["Text of an odd page."] * 12))
+
+
 def test_piece_counts_match_greedy_search(docs, rows):
     rng = random.Random(4)
     pieces = {tuple(rng.choices(b"abc", k=rng.randint(1, 5))) + (WORD_END,) * rng.randint(0, 1) for _ in range(60)}
