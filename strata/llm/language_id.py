@@ -25,6 +25,10 @@ HIDDEN = 8
 #: Segments labelled at once; their states then stay in a core's cache.
 BATCH = 2048
 UNDETERMINED = "und"
+#: A text whose best language has a lower score is in none of the languages, ...
+LEAST_SCORE = 0.5
+#: ... unless more than this share of held-out labelled documents would score as low.
+CLEAN_LOSS = 0.001
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -217,6 +221,17 @@ def languages_of_documents(docs: DataFrame) -> DataFrame:
 
 
 def documents_in_a_language(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs``, all columns, without those in no language at all."""
-    rejected = languages_of_documents(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The documents of ``docs``, all columns, without those in no language at all.
+
+    These are texts without a letter and those that the network finds in none of its languages. The score
+    needed is ``LEAST_SCORE``, or less if that would drop more than ``CLEAN_LOSS`` of the held-out labelled
+    documents. Without any label to learn from, every text with a letter stays.
+    """
+    if docs.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) > 0").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages_of_documents(docs).checkpoint()
+    sure = F.col("lang_pred") != UNDETERMINED
+    clean = found.where(sure & F.col("held_out")).join(docs.where("lang IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
+    lowest = clean.agg(F.percentile_approx("score", CLEAN_LOSS, 10_000)).first()[0]
+    needed = min(LEAST_SCORE, lowest or 0.0)
+    return docs.join(found.where(~sure | (F.col("score") < needed)).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -12,11 +12,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_trie
 from strata.llm.chat_format import conversation_digests, format_conversations
 from strata.llm.html_text import extract_main_text, main_text, parse_page
-from strata.llm.language_id import identify_languages, languages_of_documents, train_on
+from strata.llm.language_id import documents_in_a_language, identify_languages, languages_of_documents, train_on
 from strata.llm.license_scan import WordAutomaton, scan_licenses, split_words
 from strata.llm.token_counts import WORD_END, PieceCounter, count_tokens
 
@@ -181,6 +182,22 @@ def test_language_identification(spark, empty):
     assert identify_languages(spark.createDataFrame(rows, SCHEMA), untrained).where("lang_pred <> 'und'").count() == 0
 
 
+def test_documents_in_no_language_are_left_out(spark):
+    # Made-up languages of six letters each; the texts from 800 on are random letters, which often look like none of them.
+    rng = random.Random(3)
+    letters = ["abcdef", "ghijkl", "mnopqr", "uvwxyz"]
+    make = lambda some: " ".join("".join(rng.choices(some, k=5)) for _ in range(rng.randint(20, 40)))
+    rows = [(i, make(letters[i % 4]), f"l{i % 4}", None, None) for i in range(400)]
+    rows += [(800 + i, make("".join(letters)), None, None, None) for i in range(20)]
+    rows += [(900, None, None, None, None), (901, "12 !?", None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id for r in documents_in_a_language(docs).collect()}
+    assert set(range(400)) <= kept and len(kept & set(range(800, 820))) <= 15 and not kept & {900, 901}
+    unlabelled = documents_in_a_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert unlabelled.columns == docs.columns
+    assert {r.doc_id for r in unlabelled.collect()} == {*range(400), *range(800, 820)}
+
+
 def test_article_follows_the_layout_of_its_host(spark):
     # Made-up pages; the last has its longest text in a box that other pages of the host use for teasers.
     page = "<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class='text-{}'><h1>{}</h1>" \
