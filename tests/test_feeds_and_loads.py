@@ -199,6 +199,20 @@ def test_sales_append_adds_each_file_once(spark, data_dir, scratch):
     assert table.select("file_name", "line_no").distinct().count() == first
 
 
+def test_lines_before_their_header_are_counted_once(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
+    header = F.col("line_no") == 1
+
+    def results(name, *batches):
+        stream = FeedStream(spark, f"{scratch}/unused", f"{scratch}/{name}")
+        for k, batch in enumerate(batches):
+            stream.process_batch(batch, k)
+        return [sorted(map(tuple, rows.collect()), key=repr) for rows in (
+            stream.daily_sales_totals(), stream.file_quality_counts(), stream.store.read("order_lines", "line_id long"))]
+
+    assert results("split", lines.where(~header), lines.where(header), lines.where(F.lit(False))) == results("whole", lines)
+
+
 def test_compaction_keeps_stream_results(spark, data_dir, scratch):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/feed_lines.parquet")
     stream = FeedStream(spark, f"{scratch}/unused", f"{scratch}/state")
