@@ -328,7 +328,7 @@ def _store_level(folder: str, rows: DataFrame, contexts: int, total: int, contex
     return Level(folder, span, first)
 
 
-def train(texts: DataFrame, order: int = 2, least: int = 2) -> Model:
+def train(texts: DataFrame, order: int = 3, least: int = 1) -> Model:
     """Count the n-grams of all ``texts`` (``doc_id``, ``text``) and store them as a trie.
 
     All words are kept, and longer n-grams seen ``least`` times or more. Probabilities are smoothed by

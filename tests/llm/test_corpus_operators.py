@@ -160,6 +160,13 @@ def test_language_model_counts_and_probabilities(docs, rows, empty):
     assert {r.score for r in ngram_trie.score_texts(docs, none).collect()} == {0.0}
 
 
+def test_language_model_knows_what_followed_two_words_once(spark):
+    texts = ["red fox runs", "blue fox sleeps", "red fox sleeps", "blue fox runs"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in ngram_trie.score_texts(docs, ngram_trie.train(docs.where("doc_id < 2"))).collect()}
+    assert min(got[0], got[1]) > max(got[2], got[3]) + 0.1
+
+
 def test_pointers_are_exact():
     rng = np.random.default_rng(1)
     for step in (1, 5, 3000):
