@@ -10,6 +10,7 @@ from strata.llm.html_text import extract_main_text
 from strata.llm.jaccard_join import near_duplicate_components
 from strata.llm.language_id import languages_of_documents
 from strata.llm.license_scan import scan_licenses
+from strata.llm.metric_tree import nearest_embeddings
 from strata.llm.mixing import mix_sources
 from strata.llm.ngram_trie import language_model_scores
 from strata.llm.token_counts import count_tokens
@@ -62,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, among all others, of every embedding whose id is divisible by 50."""
+    return nearest_embeddings(_table(spark, tables_dir, "embeddings"))
