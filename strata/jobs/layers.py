@@ -79,12 +79,26 @@ def dim_customers(spark: SparkSession, base_dir: str, warehouse_root: str | None
 DIM_CUSTOMERS_SQL = q.with_(q.DIM_CUSTOMERS) + "SELECT * FROM dim_customers"
 
 
+def publish_products(spark: SparkSession, base_dir: str, wh: Warehouse, products: DataFrame) -> None:
+    """Publish the product dimension ``products`` with a sales fact built over its stored keys, both at once."""
+    run_id = new_run_id()
+    dimension = wh.store(products, "gold", "dim_products", run_id)
+    fact = wh.store(_inputs.sales_fact(spark, base_dir, wh.open(dimension.path)), "gold", "fact_sales", run_id)
+    wh.commit(dimension, fact)
+
+
 def dim_products(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Product dimension of current versions with categories and a dense product_key.
 
-    It is stored, so its keys stay the same on every read.
+    It is stored, so its keys stay the same on every read. A fact published before is rebuilt with them.
     """
-    return _stored(spark, _inputs.products_dim(spark, base_dir), "gold", "dim_products", warehouse_root)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse", new_run_id()))
+    products = _inputs.products_dim(spark, base_dir)
+    if wh.exists("gold", "fact_sales"):
+        publish_products(spark, base_dir, wh, products)
+    else:
+        wh.write(products, "gold", "dim_products", new_run_id())
+    return wh.read("gold", "dim_products")
 
 
 DIM_PRODUCTS_SQL = q.with_(q.DIM_PRODUCTS) + "SELECT * FROM dim_products"
@@ -93,11 +107,11 @@ DIM_PRODUCTS_SQL = q.with_(q.DIM_PRODUCTS) + "SELECT * FROM dim_products"
 def fact_sales(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Sales fact: cleaned order lines keyed to the current product and the customer dimension.
 
-    The product dimension is rebuilt and stored first, and the fact is built over
-    the stored dimension, so its product keys are the published ones.
+    The product dimension is rebuilt and published with it, so the keys fit.
     """
-    products = dim_products(spark, base_dir, warehouse_root)
-    return _stored(spark, _inputs.sales_fact(spark, base_dir, products), "gold", "fact_sales", warehouse_root)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse", new_run_id()))
+    publish_products(spark, base_dir, wh, _inputs.products_dim(spark, base_dir))
+    return wh.read("gold", "fact_sales")
 
 
 FACT_SALES_SQL = q.with_(q.FACT_SALES) + "SELECT * FROM fact_sales"

@@ -21,7 +21,7 @@ from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS
 from strata.sources import feeds
 from strata.sources.csv import read_feed_csv, split_good_and_bad
 from strata.sources.raw import conform_to_schema, schema_mismatches
-from strata.sources.warehouse import Warehouse, new_run_id
+from strata.sources.warehouse import Version, Warehouse, new_run_id
 
 LAYER_ROW = "*"
 
@@ -37,8 +37,11 @@ class _Step:
     its own Spark job, and independent jobs share the cluster instead of queueing.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str, layer: str, resume: bool, parallelism: int = 6):
+    def __init__(self, warehouse: Warehouse, run_id: str, layer: str, resume: bool, parallelism: int = 6,
+                 together: bool = False):
         self.warehouse, self.run_id, self.layer = warehouse, run_id, layer
+        #: Tables written but kept from readers until all of the layer are; None if each shows at once.
+        self.stored: dict[str, Version] | None = {} if together else None
         self.done = warehouse.completed(run_id) if resume else {}
         # A resumed run keeps the figures of what it had read before it stopped.
         self.read_before = {(r["layer"], r["table_name"]): r["rows_read"] for r in warehouse.audit(run_id)
@@ -68,8 +71,12 @@ class _Step:
             self._record(name, self.read_before.get((self.layer, name)), self.written[name], "ok", None, start)
             return
         try:
-            rows = self.warehouse.write(build(), self.layer, name, self.run_id, partition_by)
-            self.written[name] = rows
+            version = self.warehouse.store(build(), self.layer, name, self.run_id, partition_by)
+            if self.stored is None:
+                self.warehouse.commit(version)
+            else:
+                self.stored[name] = version
+            self.written[name] = rows = version.rows
             self._record(name, rows_read() if rows_read else None, rows, "ok", None, start)
         except Exception as exc:
             self.errors.append(f"{self.layer}.{name}: {exc}")
@@ -84,6 +91,11 @@ class _Step:
         """Append the layer's audit rows, with a layer total row, and raise if any table failed."""
         self.run()
         ok = all(r[5] == "ok" for r in self.audit)
+        if ok and self.stored:
+            self.warehouse.commit(*self.stored.values())
+        elif self.stored:
+            self.audit = [(*r[:5], "failed", r[6] or "not published: a table that belongs to it failed", *r[7:])
+                          for r in self.audit]
         total_read = sum(r[3] or 0 for r in self.audit)
         total_written = sum(r[4] or 0 for r in self.audit)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -219,19 +231,23 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wareh
 
 def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], warehouse: Warehouse, run_id: str,
                  resume: bool = False) -> DataFrame:
-    """Publish dim_customers, dim_products and fact_sales; the fact is rebuilt with the product keys."""
+    """Publish dim_customers, dim_products and fact_sales together, the fact built with the new product keys.
+
+    Readers see the old star until all three tables are written; if one fails, the old star stays.
+    """
     warehouse.ensure_layers()
-    step = _Step(warehouse, run_id, "gold", resume)
+    step = _Step(warehouse, run_id, "gold", resume, together=True)
     customers = gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     step.table("dim_customers", lambda: customers, rows_read=silver["crm_cust_info"].count)
     step.table("dim_products", lambda: gold.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
                rows_read=silver["crm_prd_info"].count)
     step.run()
-    if "dim_products" in step.written and "dim_customers" in step.written:
-        # The fact reads the stored dimensions, so its product keys are the published ones.
-        step.table("fact_sales", lambda: gold.fact_sales(silver["crm_sales_details"],
-                                                         warehouse.read("gold", "dim_products"),
-                                                         warehouse.read("gold", "dim_customers")),
+    if not step.errors:
+        # The fact reads the stored dimensions, so its product keys are the ones to be published.
+        def dimension(name: str) -> DataFrame:
+            return warehouse.open(step.stored[name].path)
+        step.table("fact_sales", lambda: gold.fact_sales(silver["crm_sales_details"], dimension("dim_products"),
+                                                         dimension("dim_customers")),
                    rows_read=silver["crm_sales_details"].count)
     step.finish()
     return spark.createDataFrame(list(step.written.items()), "table_name string, row_count long")

@@ -12,10 +12,10 @@ from strata.jobs.feeds import feed_lines
 from strata.jobs.profiles import sample_rows_for_review
 from strata.jobs.streams import stream_feed_ingest
 from strata.plans.increments import SalesAppender
-from strata.plans.loads import load_bronze
-from strata.plans.silver import load_time, silver_sales
+from strata.plans.loads import LoadFailed, load_bronze, publish_gold
+from strata.plans.silver import build_silver, load_time, silver_sales
 from strata.schemas import RAW_SCHEMAS
-from strata.sources.raw import read_raw
+from strata.sources.raw import read_raw, read_raw_tables
 from strata.sources.warehouse import Warehouse
 
 
@@ -133,3 +133,35 @@ def test_stream_job_goes_on_where_it_stopped(spark, data_dir, scratch):
     batches = os.listdir(f"{scratch}/state/checkpoint/commits")
     assert stream_feed_ingest(spark, base, f"{scratch}/state").count() == first > 0
     assert os.listdir(f"{scratch}/state/checkpoint/commits") == batches
+
+
+def _published_products(spark, star):
+    """(order number, product number) pairs that the fact leads to."""
+    return star["fact_sales"].join(star["dim_products"], "product_key").select("order_number", "product_number").distinct()
+
+
+def test_star_changes_as_one(spark, data_dir, scratch, monkeypatch):
+    """When the fact cannot be built, its orders still lead to their products, though a new product shifted all keys."""
+    base = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, scratch)
+    silver = build_silver(read_raw_tables(spark, base))
+    publish_gold(spark, silver, wh, "first")
+    before = {tuple(r) for r in _published_products(spark, wh.star()).collect()}
+    pinned, keys = wh.star(), {tuple(r) for r in wh.read("gold", "dim_products").collect()}
+
+    oldest = silver["crm_prd_info"].limit(1).withColumn("prd_start_date", F.lit(dt.date(1990, 1, 1))).withColumn(
+        "prd_end_date", F.lit(None).cast("date")).withColumn("prd_key", F.lit("A-NEW-ONE"))
+    changed = silver | {"crm_prd_info": silver["crm_prd_info"].unionByName(oldest)}
+    unreadable = changed | {"crm_sales_details": silver["crm_sales_details"].drop("sls_price")}
+    with pytest.raises(LoadFailed):
+        publish_gold(spark, unreadable, wh, "second")
+    assert {tuple(r) for r in wh.read("gold", "dim_products").collect()} == keys
+    tables = {t: spark.table(f"gold.{t}") for t in ("fact_sales", "dim_products")}
+    assert {tuple(r) for r in _published_products(spark, tables).collect()} == before
+    assert {r["status"] for r in wh.audit("second").collect()} == {"failed"}
+
+    publish_gold(spark, changed, wh, "third")
+    assert {tuple(r) for r in wh.read("gold", "dim_products").collect()} != keys
+    assert {tuple(r) for r in _published_products(spark, wh.star()).collect()} == before
+    assert {tuple(r) for r in _published_products(spark, {t: spark.table(f"gold.{t}") for t in tables}).collect()} == before
+    assert {tuple(r) for r in pinned["dim_products"].collect()} == keys  # a reader of the old star keeps it
