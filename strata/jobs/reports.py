@@ -89,6 +89,36 @@ FROM silver_sales s LEFT JOIN silver_products p ON p.prd_key = s.sls_prd_key AND
   AND (p.prd_end_date IS NULL OR p.prd_end_date >= s.sls_order_dt)"""
 
 
+def product_margin_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, cost and margin per product and order year, at the cost valid on each order date."""
+    return reports.product_margin_by_year(fact_sales_point_in_time(spark, base_dir))
+
+
+PRODUCT_MARGIN_BY_YEAR_SQL = f"""SELECT product_number, order_year, sales_amount, cost_amount,
+  sales_amount - cost_amount AS margin, uncosted_lines FROM (
+  SELECT sls_prd_key AS product_number, CAST(year(sls_order_dt) AS INTEGER) AS order_year,
+    CAST(sum(sls_sales) FILTER (WHERE costed) AS BIGINT) AS sales_amount,
+    CAST(sum(CAST(prd_cost AS BIGINT) * sls_quantity) FILTER (WHERE costed) AS BIGINT) AS cost_amount,
+    count(*) FILTER (WHERE NOT costed) AS uncosted_lines
+  FROM (SELECT *, sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AND prd_cost IS NOT NULL AS costed
+        FROM ({FACT_SALES_POINT_IN_TIME_SQL})) GROUP BY 1, 2)"""
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with how often and how much more often than by chance."""
+    return reports.products_bought_together(_inputs.raw(spark, base_dir, "crm_sales_details"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH l AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM l GROUP BY p),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders FROM l a JOIN l b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders, CAST(orders AS DOUBLE) * (SELECT count(DISTINCT o) FROM l)
+  / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN n a ON a.p = product_a JOIN n b ON b.p = product_b"""
+
+
+
 def sales_repair_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw order lines counted by which amount repairs cleaning applies."""
     raw = _inputs.raw(spark, base_dir, "crm_sales_details")

@@ -1,8 +1,7 @@
 """Business reports over the star and the cleaned tables.
 
 Every report is an aggregate combined map-side before its shuffle, so hot
-products or customers are reduced early; joins to the product dimension go
-through a size-checked broadcast.
+products or customers are reduced early.
 """
 
 from __future__ import annotations
@@ -85,3 +84,49 @@ def point_in_time_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     joined = valid_on_join(sales, versions, "sls_prd_key", "_pk", "sls_order_dt", "_start", "_end")
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "prd_id", "prd_cost",
                          "sls_sales", "sls_quantity")
+
+
+def product_margin_by_year(dated_sales: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product and order year, over order lines with the cost valid on their date.
+
+    Lines without amount, quantity or cost only count as ``uncosted_lines``.
+    """
+    costed = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull() & F.col("prd_cost").isNotNull()
+    cost = F.col("prd_cost").cast("long") * F.col("sls_quantity")
+    totals = dated_sales.groupBy(F.col("sls_prd_key").alias("product_number"), F.year("sls_order_dt").alias("order_year")).agg(
+        F.sum(F.when(costed, F.col("sls_sales").cast("long"))).alias("sales_amount"),
+        F.sum(F.when(costed, cost)).alias("cost_amount"),
+        F.count(F.when(~costed, 1)).alias("uncosted_lines"))
+    return totals.select("product_number", "order_year", "sales_amount", "cost_amount",
+                         (F.col("sales_amount") - F.col("cost_amount")).alias("margin"), "uncosted_lines")
+
+
+#: Products of one order that are paired in one go; larger orders are divided into blocks of about so many.
+ORDER_BLOCK = 500
+
+
+def products_bought_together(sales: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
+    """Every pair of different products that share an order, the orders with both, and the pair's lift.
+
+    Lift compares these orders with the number expected if the two were bought independently. The
+    products of a very large order are dealt to blocks, and every two blocks meet in a group of their own,
+    so its pairs are made by many tasks.
+    """
+    lines = sales.select(F.col("sls_ord_num").alias("number"), F.col("sls_prd_key").alias("product")).dropna().distinct()
+    sizes = lines.groupBy("number").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("product"), F.col("blocks")).cast("int")
+    dealt = lines.join(sizes, "number").withColumn("own", own).withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("number", "product", "own", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+    a = dealt.withColumnsRenamed({"product": "product_a", "own": "own_a"})
+    b = dealt.withColumnsRenamed({"product": "product_b", "own": "own_b"})
+    # Two products of one block share several groups, and are paired in the one of that block alone.
+    once = (F.least("own_a", "own_b") == F.col("low")) & (F.greatest("own_a", "own_b") == F.col("high"))
+    pairs = (a.join(b, ["number", "low", "high"]).where((F.col("product_a") < F.col("product_b")) & once)
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    of_product = lines.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.count(F.lit(1)).alias("total"))
+    return (pairs.join(of_product.select(F.col("product").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+            .join(of_product.select(F.col("product").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+            .join(F.broadcast(total))  # one row
+            .select("product_a", "product_b", "orders",
+                    (F.col("orders").cast("double") * F.col("total") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
