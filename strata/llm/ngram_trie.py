@@ -6,35 +6,32 @@ is; pointers are stored in Elias-Fano form (about two bits each plus low bits),
 quantised to 16 bits. A lookup reads a context's two pointers and searches its range for the word.
 
 Spark counts the n-grams of all training texts and writes each level in parts, as Arrow files in the
-shared folder, which tasks map into memory when they score. Parts, not levels, are what one task has
-to hold while building.
+shared folder, which tasks map into memory when they score. A part holds a range of contexts; a very
+frequent context has parts of its own, each for a range of following words. Counts travel once, from
+the tasks that read the texts to the task that writes their part.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as pafs
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import hash_words, scramble
+from strata.llm.array_files import map_arrays, write_arrays
+from strata.llm.words import hash_words
 from strata.session import shared_dir
 
-#: N-grams in one part of a level, on average.
-PART_ROWS = 400_000
-#: Counted n-grams that meet in one task, on average, before rare ones are left out.
-COUNTED_ROWS = 1_000_000
-#: Bytes of text whose counted words meet in one task, on average.
-COUNTED_BYTES = 8_000_000
+#: Training tokens whose n-grams make one part of a level, on average, and that make a context a frequent one.
+PART_TOKENS = 1_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
 BLOCK_TOKENS = 200_000
+#: Tokens whose n-grams a task adds up before it hands them on.
+HANDED_TOKENS = 2_000_000
 #: The token after the last word of a text. It is also the context of the first word.
 END = np.uint64(1)
 #: Quantised log10 probabilities cover this many powers of ten.
@@ -87,9 +84,9 @@ class Part:
 
     pointers: Pointers
     words: np.ndarray
-    counts: np.ndarray
-    chance: np.ndarray
-    backoff: np.ndarray
+    counts: np.ndarray | None
+    chance: np.ndarray | None
+    backoff: np.ndarray | None
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Index of each (context, word), or -1: the successor of the word in its context's range."""
@@ -106,32 +103,100 @@ class Part:
         return np.where(found, low, -1)
 
 
+_mapped: dict[str, Part] = {}
+
+
+def _part(folder: str, part: int) -> Part:
+    """A part of a level. Parts of other models are let go, as Python workers outlive the models they used."""
+    path = f"{folder}/{part}.arrow"
+    if path not in _mapped:
+        model = folder.rpartition("/")[0] + "/"
+        for other in [p for p in _mapped if not p.startswith(model)]:
+            del _mapped[other]
+        raw = map_arrays(path, {"counts": np.uint32, "ones": np.uint32, "words": np.uint32, "chance": np.uint16,
+                                "backoff": np.uint16})
+        _mapped[path] = Part(Pointers(int(raw["shift"][0]), raw["low"], raw["high"], raw["ones"]),
+                             raw["words"], raw.get("counts"), raw.get("chance"), raw.get("backoff"))
+    return _mapped[path]
+
+
+_NONE = np.zeros(0, np.int64)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Which part holds a child: part p has the contexts from p * span on, apart from the frequent ones.
+
+    Each of those (``frequent``, seen ``times``) has ``slices`` parts of its own from ``part`` on, for equal
+    ranges of the ``words`` that may follow.
+    """
+
+    span: int
+    words: int
+    ordinary: int
+    frequent: np.ndarray = field(default_factory=lambda: _NONE)
+    times: np.ndarray = field(default_factory=lambda: _NONE)
+    slices: np.ndarray = field(default_factory=lambda: _NONE)
+
+    @property
+    def part(self) -> np.ndarray:
+        return self.ordinary + np.cumsum(self.slices) - self.slices
+
+    def among_frequent(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each context is a frequent one, and which."""
+        if not len(self.frequent):
+            return np.zeros(len(context), bool), np.zeros(len(context), np.int64)
+        at = np.minimum(np.searchsorted(self.frequent, context), len(self.frequent) - 1)
+        return self.frequent[at] == context, at
+
+    def place(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part of every child, or -1 without a context, and its context as counted within the part."""
+        own, at = self.among_frequent(context)
+        part, local = np.where(context >= 0, context // self.span, -1), context % self.span
+        if own.any():
+            part[own] = self.part[at[own]] + word[own].astype(np.int64) * self.slices[at[own]] // self.words
+            local[own] = 0
+        return part, local
+
+
 @dataclass(frozen=True)
 class Level:
-    """Where a level's parts are: part p covers contexts from p * span; ``first`` is its first child's index."""
+    """Where a level's parts are: ``first`` is the index of a part's first child.
+
+    ``shared`` holds the backoff of the contexts that have several parts, ``often`` the index and count of
+    children that will be frequent contexts.
+    """
 
     folder: str
-    span: int
+    layout: Layout
     first: dict[int, int]
+    shared: np.ndarray
+    often: tuple[np.ndarray, np.ndarray]
 
-    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return self._in_parts(context, lambda part, c, at: self._shift(part, _part(self.folder, part).find(c, word[at])))
+    def _parts(self, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        part, local = self.layout.place(context, word)
+        for p in np.unique(part).tolist():
+            if p in self.first:
+                at = np.flatnonzero(part == p)
+                yield p, at, local[at]
 
-    def _shift(self, part: int, found: np.ndarray) -> np.ndarray:
-        return np.where(found >= 0, found + self.first[part], -1)
+    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Index of each (context, word) of the level, or -1."""
+        out = np.full(len(context), -1)
+        for part, at, local in self._parts(context, word):
+            found = _part(self.folder, part).find(local, word[at])
+            out[at] = np.where(found >= 0, found + self.first[part], -1)
+        return out
 
     def backoff(self, context: np.ndarray) -> np.ndarray:
-        """Log10 of the weight that each context leaves to shorter ones."""
-        return self._in_parts(context, lambda part, c, at: restore(_part(self.folder, part).backoff[c]), 0.0)
-
-    def _in_parts(self, context: np.ndarray, look: callable, missing: float = -1) -> np.ndarray:
-        out = np.full(len(context), missing)
-        which = np.where(context >= 0, context // self.span, -1)
-        for part in np.unique(which).tolist():
-            if part in self.first:
-                at = np.flatnonzero(which == part)
-                out[at] = look(part, context[at] - part * self.span, at)
-        return out if missing == 0.0 else out.astype(np.int64)
+        """Log10 of the weight that each context leaves to shorter ones; one without children leaves all."""
+        out = np.zeros(len(context))
+        own, which = self.layout.among_frequent(context)
+        out[own] = self.shared[which[own]]
+        rest = np.flatnonzero(~own)
+        for part, at, local in self._parts(context[rest], rest):
+            out[rest[at]] = restore(_part(self.folder, part).backoff[local])
+        return out
 
     def values(self, index: np.ndarray, name: str) -> np.ndarray:
         """``counts`` or ``chance`` of children by index."""
@@ -145,48 +210,15 @@ class Level:
         return out
 
 
-def _write_part(folder: str, part: int, context: np.ndarray, span: int, **arrays: np.ndarray) -> None:
-    pointers = Pointers.encode(np.concatenate([[0], np.cumsum(np.bincount(context, minlength=span))]))
-    columns = {"shift": np.array([pointers.shift], np.uint8), "low": pointers.low, "high": pointers.high,
-               "ones": pointers.ones, **arrays}
-    table = pa.table({k: pa.array([v.tobytes()], pa.large_binary()) for k, v in columns.items()})
-    store, path = pafs.FileSystem.from_uri(folder)
-    store.create_dir(path, recursive=True)
-    own = f"{path}/.{uuid.uuid4().hex}"  # a task that runs twice never leaves half a part
-    with store.open_output_stream(own) as out, pa.ipc.new_file(out, table.schema) as writer:
-        writer.write_table(table)
-    store.move(own, f"{path}/{part}.arrow")
-
-
-_mapped: dict[str, Part] = {}
-
-
-def _part(folder: str, part: int) -> Part:
-    """A part of a level. Parts of other models are let go, as Python workers outlive the models they used."""
-    path = f"{folder}/{part}.arrow"
-    if path not in _mapped:
-        model = folder.rpartition("/")[0] + "/"
-        for other in [p for p in _mapped if not p.startswith(model)]:
-            del _mapped[other]
-        _mapped[path] = _map_part(path)
-    return _mapped[path]
-
-
-def _map_part(uri: str) -> Part:
-    """Map a part into memory; from a remote store it is first copied to the executor's own folder."""
-    store, path = pafs.FileSystem.from_uri(uri)
-    if not isinstance(store, pafs.LocalFileSystem):
-        local = os.path.join(SparkFiles.getRootDirectory(), path.replace("/", "_"))
-        if not os.path.exists(local):
-            own = f"{local}.{uuid.uuid4().hex}"
-            pafs.copy_files(path, own, source_filesystem=store, destination_filesystem=pafs.LocalFileSystem())
-            os.replace(own, local)
-        path = local
-    table = pa.ipc.open_file(pa.memory_map(path)).read_all()
-    kinds = {"counts": np.uint32, "ones": np.uint32, "words": np.uint32, "chance": np.uint16, "backoff": np.uint16}
-    raw = {k: np.frombuffer(table[k][0].as_buffer(), kinds.get(k, np.uint8)) for k in table.column_names}
-    return Part(Pointers(int(raw["shift"][0]), raw["low"], raw["high"], raw["ones"]),
-                raw["words"], raw["counts"], raw["chance"], raw["backoff"])
+def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of ``a`` and ``b``, and where each given pair is among them."""
+    order = np.lexsort((b, a))
+    x, y = a[order], b[order]
+    new = np.ones(len(x), bool)
+    new[1:] = (x[1:] != x[:-1]) | (y[1:] != y[:-1])
+    back = np.empty(len(x), np.int64)
+    back[order] = np.cumsum(new) - 1
+    return x[new], y[new], back
 
 
 @dataclass(frozen=True)
@@ -216,24 +248,26 @@ class Model:
         unseen = self.discount * self.distinct
         return np.log10(np.where(count > 0, count - self.discount, unseen) / self.tokens)
 
-    def follow(self, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the longest-order n-gram that ends at each token, and the token's log10 probability.
+    def follow(self, word: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
+        """Index of the longest-order n-gram that ends at each token, or -1; no n-gram spans two texts.
 
-        The token before the first must be an end; so the caller puts one in front.
+        The token before the first must be an end; so the caller puts one in front. ``chance``, the log10
+        probabilities of the tokens by themselves, becomes that after the words before them.
         """
-        chance, index = self.single(count), word
+        index, end = word, word == word[0]
         for level in self.levels[1:]:
             context = np.concatenate([[-1], index[:-1]])
-            pair = np.stack([context, word])
             both = np.flatnonzero((context >= 0) & (word >= 0))
-            different, back = np.unique((pair[0, both] << 32) + pair[1, both], return_inverse=True)
+            contexts, words, back = distinct_pairs(context[both], word[both])
             index = np.full(len(word), -1)
-            index[both] = level.find(different >> 32, (different & 0xFFFFFFFF).astype(np.uint32))[back]
-            hit = index >= 0
-            known, back = np.unique(context[~hit], return_inverse=True)
-            chance[~hit] += level.backoff(known)[back]
-            chance[hit] = level.values(index[hit], "chance")
-        return index, chance
+            index[both] = level.find(contexts, words.astype(np.uint32))[back]
+            if chance is not None:
+                known, back = np.unique(context, return_inverse=True)
+                chance += level.backoff(known)[back]
+                hit = index >= 0
+                chance[hit] = np.log10(10 ** level.values(index[hit], "chance") + 10 ** chance[hit])
+            index[end] = -1  # a text's first word follows the end alone, not the last words of another text
+        return index
 
 
 def split_hash(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -267,129 +301,150 @@ def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.
     pa.default_memory_pool().release_unused()  # workers stay for later tasks
 
 
-_PACKED = "range long, keys binary, counts binary, lower binary"
-_COUNTED = "context long, word long, n long, lower double"
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 32 bits, compressed byte by byte: most high bytes are zero."""
+    return pa.compress(np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
 
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size * 4, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
-def _pack_counts(key: np.ndarray, n: np.ndarray, lower: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Counted n-grams as packed arrays, one row per hash range met; sorted keys compress to half their size."""
-    where = (scramble(key.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-    order = np.argsort(where, kind="stable")
-    met, first = np.unique(where[order], return_index=True)
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values[order], first)[1:]], pa.binary())
+def _add_up(part: np.ndarray, key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum ``n`` over equal (part, key), in their order."""
+    order = np.lexsort((key, part))
+    part, key = part[order], key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (part[1:] != part[:-1]) | (key[1:] != key[:-1])
+    first = np.flatnonzero(new)
+    return part[first], key[first], np.add.reduceat(n[order], first) if len(first) else n
 
-    return pa.record_batch({"range": pa.array(met, pa.int64()), "keys": packed(key),
-                            "counts": packed(n.astype(np.uint32)), "lower": packed(quantise(lower))})
 
+_COUNTED = "part long, size long, contexts binary, words binary, counts binary"
 
-def _merge_counts(least: int):
-    """Add up the packed counts of one hash range and keep n-grams seen ``least`` times or more."""
-    def merge(table: pa.Table) -> pa.Table:
-        key, n, lower = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-                         for name, kind in (("keys", np.int64), ("counts", np.uint32), ("lower", np.uint16)))
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
-        total = np.add.reduceat(n[order].astype(np.int64), first) if len(key) else n
-        kept = total >= least
-        key, lower = key[first][kept], lower[order][first][kept]
-        return pa.table({"context": key >> 32, "word": key & 0xFFFFFFFF, "n": total[kept], "lower": restore(lower)})
-    return merge
 
+def _counted(blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Add up blocks of (part, local context, word) and pack them, one row per part met."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    def hand_on() -> pa.RecordBatch:
+        part, key, n = _add_up(*map(np.concatenate, zip(*held)))
+        met, first = np.unique(part, return_index=True)
+        edges = np.append(first, len(part)).tolist()
+        runs = [(key[a:b], n[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_arrays([
+            pa.array(met, pa.int64()), pa.array([len(k) for k, _ in runs], pa.int64()),
+            pa.array([_packed(np.diff(k >> 32, prepend=0)) for k, _ in runs], pa.binary()),
+            pa.array([_packed(k & 0xFFFFFFFF) for k, _ in runs], pa.binary()),
+            pa.array([_packed(np.minimum(c, 2**32 - 1)) for _, c in runs], pa.binary())],
+            names=["part", "size", "contexts", "words", "counts"])
 
+    for part, local, word in blocks:
+        held.append(_add_up(part, (local << 32) + word, np.ones(len(part), np.int64)))
+        if sum(len(p) for p, _, _ in held) > HANDED_TOKENS:
+            yield hand_on()
+            held = []
+    if held:
+        yield hand_on()
 
-def _store_level(folder: str, rows: DataFrame, contexts: int, total: int, context_count: callable) -> Level:
-    """Write the n-grams ``rows`` (context, word, n, lower) as parts; only a line per part returns."""
-    parts = max(1, -(-total // PART_ROWS))
-    span = max(1, -(-contexts // parts))
 
+def _write_level(folder: str, counted: DataFrame, layout: Layout, discount: float | None) -> tuple[Level, dict[str, int]]:
+    """Write counted n-grams as parts. Only a line per part and the frequent n-grams return, and their sums.
+
+    Of single words (no ``discount``) the counts are kept, of longer n-grams their chances.
+    """
     def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        context, word, n, lower = (table[k].to_numpy() for k in ("context", "word", "n", "lower"))
-        order = np.lexsort((word, context))
-        context, word, n, lower = context[order], word[order].astype(np.uint32), n[order], lower[order]
-        chance, backoff = context_count(context, n, lower, part * span, span)
-        _write_part(folder, part, context - part * span, span, words=word,
-                    counts=np.minimum(n, 2**32 - 1).astype(np.uint32), chance=quantise(chance), backoff=quantise(backoff))
-        return pa.table({"part": [part], "n": [len(n)]})
-
-    written = (rows.withColumn("part", F.floor(F.col("context") / span)).groupBy("part")
-               .applyInArrow(write, "part long, n long").collect())
-    first, at = {}, 0
-    for part, n in sorted(map(tuple, written)):
-        first[part] = at
-        at += n
-    return Level(folder, span, first)
-
-
-def train(texts: DataFrame, order: int = 3, least: int = 1) -> Model:
+        key, n = [], []
+        for size, contexts, words, counts in zip(*(table[c].to_pylist() for c in ("size", "contexts", "words", "counts"))):
+            key.append((np.cumsum(_unpacked(contexts, size).astype(np.int64)) << 32) + _unpacked(words, size))
+            n.append(_unpacked(counts, size).astype(np.int64))
+        key, n = np.concatenate(key), np.concatenate(n)
+        _, key, n = _add_up(np.zeros(len(key), np.int8), key, n)
+        context = key >> 32
+        shared = part >= layout.ordinary  # one frequent context, whose other children are elsewhere
+        kinds = np.bincount(context, minlength=1 if shared else layout.span)
+        pointers = Pointers.encode(np.concatenate([[0], np.cumsum(kinds)]))
+        arrays = {"shift": np.array([pointers.shift], np.uint8), "low": pointers.low, "high": pointers.high,
+                  "ones": pointers.ones, "words": (key & 0xFFFFFFFF).astype(np.uint32)}
+        if discount is None:
+            arrays |= {"counts": np.minimum(n, 2**32 - 1).astype(np.uint32)}
+        else:
+            # Whatever follows a context is counted with it, so its children add up to its own count.
+            total = (np.array([layout.times[np.searchsorted(layout.part, part, "right") - 1]]) if shared
+                     else np.bincount(context, n, len(kinds)))
+            arrays |= {"chance": quantise(np.log10((n - discount) / total[context]))}
+            if not shared:
+                arrays |= {"backoff": quantise(_rest(kinds, total, discount))}
+        write_arrays(f"{folder}/{part}.arrow", arrays)
+        often = np.flatnonzero(n >= PART_TOKENS)
+        return pa.table({"part": [part], "n": [len(n)], "tokens": [int(n.sum())], "once": [int((n == 1).sum())],
+                         "twice": [int((n == 2).sum())], "often": [often], "times": [n[often]]})
+
+    written = sorted(counted.groupBy("part").applyInArrow(
+        write, "part long, n long, tokens long, once long, twice long, often array<long>, times array<long>").collect())
+    sums = {c: sum(r[c] for r in written) for c in ("n", "tokens", "once", "twice")}
+    parts, sizes = np.array([r.part for r in written], np.int64), np.array([r.n for r in written], np.int64)
+    start = np.cumsum(sizes) - sizes
+    often = [np.array(x, np.int64) for x in ([a + i for a, r in zip(start.tolist(), written) for i in r.often],
+                                             [t for r in written for t in r.times])]
+    owner = np.searchsorted(layout.part, parts[parts >= layout.ordinary], "right") - 1
+    kinds = np.bincount(owner, sizes[parts >= layout.ordinary], len(layout.times))
+    shared = _rest(kinds, layout.times, discount or 0)
+    return Level(folder, layout, dict(zip(parts.tolist(), start.tolist())), shared, tuple(often)), sums
+
+
+def _rest(kinds: np.ndarray, total: np.ndarray, discount: float) -> np.ndarray:
+    """Log10 of the weight left to shorter contexts by one with so many kinds of followers; none leave it all."""
+    return np.log10(np.clip(np.where(kinds > 0, discount * kinds / np.maximum(total, 1), 1), 1e-12, 1))
+
+
+def train(texts: DataFrame, order: int = 3) -> Model:
     """Count the n-grams of all ``texts`` (``doc_id``, ``text``) and store them as a trie.
 
-    All words are kept, and longer n-grams seen ``least`` times or more. Probabilities are smoothed by
-    absolute discounting and interpolated with those of the shorter n-gram.
+    All n-grams are kept, from one occurrence on. Probabilities are smoothed by absolute discounting and
+    interpolated with those of the shorter n-gram.
     """
     folder = f"{shared_dir(texts.sparkSession)}/ngrams-{uuid.uuid4().hex}"
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = min(31, max(8, (size // 16).bit_length()))
+    span = max(1, (1 << bits) * PART_TOKENS // max(PART_TOKENS, size // 6))
+    layout = Layout(span, 1 << 32, -(-(1 << bits) // span))
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, tokens in _token_blocks(batches):
-            word, n = np.unique(tokens.view(np.int64), return_counts=True)
-            yield _pack_counts(word, n, np.zeros(len(word)), word_ranges)
+    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def blocks() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            for _, _, tokens in _token_blocks(batches):
+                context, word = split_hash(tokens, bits)
+                yield *layout.place(context, word), word
+        return _counted(blocks())
 
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    word_ranges = max(1, size // COUNTED_BYTES)
-    words = _stored(
-        texts.mapInArrow(count_words, _PACKED).groupBy("range").applyInArrow(_merge_counts(1), _COUNTED)
-        .select((F.shiftleft("context", 32) + F.col("word")).alias("word"), "n"), f"{folder}/words")
-    size = words.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
-                     F.count(F.when(F.col("n") == 1, 1)).alias("once"),
-                     F.count(F.when(F.col("n") == 2, 1)).alias("twice")).first()
-    if not size.distinct:
+    level, sums = _write_level(f"{folder}/1", texts.mapInArrow(words, _COUNTED), layout, None)
+    if not sums["n"]:
         return Model(1, 0, 0, 0.5, ())
-    discount = max(0.1, min(0.9, size.once / max(1, size.once + 2 * size.twice)))
-    bits = min(31, max(1, size.distinct.bit_length()))
-    by_hash = words.select(
-        F.shiftrightunsigned("word", 64 - bits).alias("context"),
-        F.shiftrightunsigned("word", 32 - bits).bitwiseAND(0xFFFFFFFF).alias("word"), "n", F.lit(0.0).alias("lower"))
-    level = _store_level(f"{folder}/1", by_hash, 1 << bits, size.distinct,
-                         lambda context, n, lower, first, span: (np.zeros(len(n)), np.zeros(span)))
-    model = Model(bits, size.tokens, size.distinct, discount, (level,))
-    entries = size.distinct
+    discount = max(0.1, min(0.9, sums["once"] / max(1, sums["once"] + 2 * sums["twice"])))
+    model = Model(bits, sums["tokens"], sums["n"], discount, (level,))
+    contexts = sums["n"]
     for k in range(2, order + 1):
-        def count_ngrams(batches: Iterable[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            for _, _, tokens in _token_blocks(batches):
-                word, n = model.look_up(np.concatenate([[END], tokens]))
-                index, lower = model.follow(word, n)
-                # An n-gram is no more frequent than its parts.
-                context = np.where(n >= least, index, -1)[:-1]
-                use = np.flatnonzero((context >= 0) & (n[1:] >= least))
-                key, at, count = np.unique((context[use] << 32) + word[1:][use], return_index=True, return_counts=True)
-                yield _pack_counts(key, count, lower[1:][use][at], ranges)
-
-        ranges = max(1, size.tokens // COUNTED_ROWS)
-        counted = _stored(
-            texts.mapInArrow(count_ngrams, _PACKED).groupBy("range")
-            .applyInArrow(_merge_counts(least), _COUNTED), f"{folder}/counted-{k}")
-        total = counted.count()
-
-        def smooth(context: np.ndarray, n: np.ndarray, lower: np.ndarray, first: int, span: int,
-                   below: Level = model.levels[-1]) -> tuple[np.ndarray, np.ndarray]:
-            seen = np.unique(context)
-            of_context = np.ones(span)
-            of_context[seen - first] = below.values(seen, "counts")
-            kept = np.bincount(context - first, n - discount, span) / of_context
-            rest = np.clip(1 - kept, 1e-9, 1)
-            return (np.log10((n - discount) / of_context[context - first] + rest[context - first] * 10 ** lower),
-                    np.log10(rest))
-
-        level = _store_level(f"{folder}/{k}", counted, entries, total, smooth)
-        model = Model(bits, size.tokens, size.distinct, discount, (*model.levels, level))
-        entries = total
+        parts = max(1, model.tokens // PART_TOKENS)
+        span = -(-contexts // parts)
+        often, times = model.levels[-1].often
+        layout = Layout(span, model.distinct, -(-contexts // span), often, times, -(-times // PART_TOKENS))
+
+        def ngrams(batches: Iterable[pa.RecordBatch], model: Model = model, layout: Layout = layout) -> Iterator[pa.RecordBatch]:
+            def blocks() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                for _, _, tokens in _token_blocks(batches):
+                    word, _ = model.look_up(np.concatenate([[END], tokens]))
+                    context, word = model.follow(word)[:-1], word[1:]
+                    use = context >= 0
+                    yield *layout.place(context[use], word[use]), word[use]
+            return _counted(blocks())
+
+        level, sums = _write_level(f"{folder}/{k}", texts.mapInArrow(ngrams, _COUNTED), layout, discount)
+        model = Model(bits, model.tokens, model.distinct, discount, (*model.levels, level))
+        contexts = sums["n"]
+        if not contexts:
+            break
     return model
 
 
@@ -404,7 +459,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, starts, tokens in _token_blocks(batches):
             word, n = model.look_up(np.concatenate([[END], tokens]))
-            _, chance = model.follow(word, n)
+            chance = model.single(n)
+            model.follow(word, chance)
             n = n[1:]
             base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
             size = np.diff(np.append(starts, len(tokens)))

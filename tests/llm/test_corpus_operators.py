@@ -167,6 +167,39 @@ def test_language_model_knows_what_followed_two_words_once(spark):
     assert min(got[0], got[1]) > max(got[2], got[3]) + 0.1
 
 
+def brute_force_scores(rows, trained, order=3):
+    """Log10 probability of every text under an interpolated model with absolute discounting, from plain counts."""
+    streams = {i: ["\0", *words_of(t), "\0"] for i, t in rows}
+    single = Counter(w for i in trained for w in streams[i][1:])
+    total, once, twice = sum(single.values()), *(sum(n == k for n in single.values()) for k in (1, 2))
+    discount = max(0.1, min(0.9, once / max(1, once + 2 * twice)))
+    after = defaultdict(Counter)
+    for i in trained:
+        for size in range(1, order):
+            for k in range(size, len(streams[i])):
+                after[tuple(streams[i][k - size:k])][streams[i][k]] += 1
+
+    def chance(context, word):
+        if not context:
+            return (single[word] - discount if word in single else discount * len(single)) / total
+        seen, lower = after[context], chance(context[1:], word)
+        n = sum(seen.values())
+        return (max(0, seen[word] - discount) + discount * len(seen) * lower) / n if n else lower
+
+    return {i: sum(math.log10(chance(tuple(s[max(0, k - order + 1):k]), s[k])) for k in range(1, len(s))) for i, s in streams.items()}
+
+
+@pytest.mark.parametrize("part_tokens", [1_000_000, 50])
+def test_scores_equal_a_model_of_plain_counts(spark, docs, rows, monkeypatch, part_tokens):
+    """Also when frequent contexts have several parts, and whatever other texts a text is scored with."""
+    monkeypatch.setattr(ngram_trie, "PART_TOKENS", part_tokens)
+    model = ngram_trie.train(docs.where("doc_id % 3 > 0").select("doc_id", "text"))
+    expected = brute_force_scores([(i, t) for i, t, *_ in rows], [i for i, *_ in rows if i % 3])
+    for some in (docs, docs.coalesce(1), docs.where("doc_id % 7 = 1")):
+        for r in ngram_trie.score_texts(some, model).collect():
+            assert math.isclose(r.score, expected[r.doc_id], abs_tol=2e-4 * r.n_tokens), r
+
+
 def test_pointers_are_exact():
     rng = np.random.default_rng(1)
     for step in (1, 5, 3000):
