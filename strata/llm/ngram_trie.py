@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from strata.session import shared_dir
 #: Training tokens whose n-grams make one part of a level, on average, and that make a context a frequent one.
 PART_TOKENS = 1_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
-BLOCK_TOKENS = 200_000
+BLOCK_TOKENS = 1_000_000
 #: Tokens whose n-grams a task adds up before it hands them on.
 HANDED_TOKENS = 2_000_000
 #: The token after the last word of a text. It is also the context of the first word.
@@ -77,6 +78,19 @@ class Pointers:
         value = word * 64 + which * 8 + _NTH_BIT[octets[row, which], left - before] - k
         return (value << self.shift) + self.low[k] if self.shift else value
 
+    def all(self) -> np.ndarray:
+        """The whole sequence."""
+        at = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
+        at -= np.arange(len(at))
+        return (at << self.shift) + self.low if self.shift else at
+
+    def ranges(self, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values at ``k`` and after them; many of them are read from the whole sequence, which is quicker then."""
+        if len(k) * 64 > len(self.high) * 8:
+            values = self.all()
+            return values[k], values[k + 1]
+        return self[k], self[k + 1]
+
 
 @dataclass
 class Part:
@@ -88,38 +102,30 @@ class Part:
     chance: np.ndarray | None
     backoff: np.ndarray | None
 
+    @classmethod
+    def open(cls, folder: str, part: int) -> Part:
+        """Map a part into memory for as long as it is in use, so a model may be larger than memory."""
+        raw = map_arrays(f"{folder}/{part}.arrow", {"counts": np.uint32, "ones": np.uint32, "words": np.uint32,
+                                                    "chance": np.uint16, "backoff": np.uint16})
+        return cls(Pointers(int(raw["shift"][0]), raw["low"], raw["high"], raw["ones"]),
+                   raw["words"], raw.get("counts"), raw.get("chance"), raw.get("backoff"))
+
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Index of each (context, word), or -1: the successor of the word in its context's range."""
-        low, end = self.pointers[context], self.pointers[context + 1]
+        low, end = self.pointers.ranges(context)
         high, open_ = end.copy(), np.flatnonzero(low < end)
         while len(open_):
-            middle = (low[open_] + high[open_]) >> 1
+            a, b = low[open_], high[open_]
+            middle = (a + b) >> 1
             less = self.words[middle] < word[open_]
-            low[open_[less]] = middle[less] + 1
-            high[open_[~less]] = middle[~less]
-            open_ = open_[low[open_] < high[open_]]
+            a, b = np.where(less, middle + 1, a), np.where(less, b, middle)
+            low[open_], high[open_] = a, b
+            open_ = open_[a < b]
         found = low < end
         found[found] = self.words[low[found]] == word[found]
         return np.where(found, low, -1)
 
 
-_mapped: dict[str, Part] = {}
-
-
-def _part(folder: str, part: int) -> Part:
-    """A part of a level. Parts of other models are let go, as Python workers outlive the models they used."""
-    path = f"{folder}/{part}.arrow"
-    if path not in _mapped:
-        model = folder.rpartition("/")[0] + "/"
-        for other in [p for p in _mapped if not p.startswith(model)]:
-            del _mapped[other]
-        raw = map_arrays(path, {"counts": np.uint32, "ones": np.uint32, "words": np.uint32, "chance": np.uint16,
-                                "backoff": np.uint16})
-        _mapped[path] = Part(Pointers(int(raw["shift"][0]), raw["low"], raw["high"], raw["ones"]),
-                             raw["words"], raw.get("counts"), raw.get("chance"), raw.get("backoff"))
-    return _mapped[path]
-
-
 _NONE = np.zeros(0, np.int64)
 
 
@@ -154,7 +160,8 @@ class Layout:
         own, at = self.among_frequent(context)
         part, local = np.where(context >= 0, context // self.span, -1), context % self.span
         if own.any():
-            part[own] = self.part[at[own]] + word[own].astype(np.int64) * self.slices[at[own]] // self.words
+            within = np.minimum(word[own].astype(np.int64), self.words - 1)
+            part[own] = self.part[at[own]] + within * self.slices[at[own]] // self.words
             local[own] = 0
         return part, local
 
@@ -175,18 +182,23 @@ class Level:
 
     def _parts(self, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         part, local = self.layout.place(context, word)
-        for p in np.unique(part).tolist():
+        order = np.argsort(part, kind="stable")
+        met, edges = np.unique(part[order], return_index=True)
+        for p, at in zip(met.tolist(), np.split(order, edges[1:])):
             if p in self.first:
-                at = np.flatnonzero(part == p)
                 yield p, at, local[at]
 
-    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Index of each (context, word) of the level, or -1."""
-        out = np.full(len(context), -1)
-        for part, at, local in self._parts(context, word):
-            found = _part(self.folder, part).find(local, word[at])
-            out[at] = np.where(found >= 0, found + self.first[part], -1)
-        return out
+    def find(self, context: np.ndarray, word: np.ndarray, value: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each (context, word) of the level, or -1, and its ``counts`` or ``chance``, or 0."""
+        index, values = np.full(len(context), -1), np.zeros(len(context))
+        for p, at, local in self._parts(context, word):
+            part = Part.open(self.folder, p)
+            found = part.find(local, word[at])
+            hit = found >= 0
+            index[at[hit]] = found[hit] + self.first[p]
+            if value:
+                values[at[hit]] = getattr(part, value)[found[hit]]
+        return index, restore(values) if value == "chance" else values
 
     def backoff(self, context: np.ndarray) -> np.ndarray:
         """Log10 of the weight that each context leaves to shorter ones; one without children leaves all."""
@@ -194,32 +206,10 @@ class Level:
         own, which = self.layout.among_frequent(context)
         out[own] = self.shared[which[own]]
         rest = np.flatnonzero(~own)
-        for part, at, local in self._parts(context[rest], rest):
-            out[rest[at]] = restore(_part(self.folder, part).backoff[local])
+        for p, at, local in self._parts(context[rest], rest):
+            out[rest[at]] = restore(Part.open(self.folder, p).backoff[local])
         return out
 
-    def values(self, index: np.ndarray, name: str) -> np.ndarray:
-        """``counts`` or ``chance`` of children by index."""
-        parts = sorted(self.first, key=self.first.get)
-        which = np.searchsorted([self.first[p] for p in parts], index, "right") - 1
-        out = np.zeros(len(index))
-        for k in np.unique(which).tolist():
-            at = np.flatnonzero(which == k)
-            stored = getattr(_part(self.folder, parts[k]), name)[index[at] - self.first[parts[k]]]
-            out[at] = restore(stored) if name == "chance" else stored
-        return out
-
-
-def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of ``a`` and ``b``, and where each given pair is among them."""
-    order = np.lexsort((b, a))
-    x, y = a[order], b[order]
-    new = np.ones(len(x), bool)
-    new[1:] = (x[1:] != x[:-1]) | (y[1:] != y[:-1])
-    back = np.empty(len(x), np.int64)
-    back[order] = np.cumsum(new) - 1
-    return x[new], y[new], back
-
 
 @dataclass(frozen=True)
 class Model:
@@ -233,12 +223,10 @@ class Model:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index in the first level (or -1) and training count of every token."""
-        different, back = np.unique(hashes, return_inverse=True)
         if not self.levels:
             return np.full(len(hashes), -1), np.zeros(len(hashes))
-        index = self.levels[0].find(*split_hash(different, self.bits))
-        count = np.zeros(len(index))
-        count[index >= 0] = self.levels[0].values(index[index >= 0], "counts")
+        back, different = pd.factorize(hashes)
+        index, count = self.levels[0].find(*split_hash(different, self.bits), "counts")
         return index[back], count[back]
 
     def single(self, count: np.ndarray) -> np.ndarray:
@@ -256,16 +244,15 @@ class Model:
         """
         index, end = word, word == word[0]
         for level in self.levels[1:]:
-            context = np.concatenate([[-1], index[:-1]])
-            both = np.flatnonzero((context >= 0) & (word >= 0))
-            contexts, words, back = distinct_pairs(context[both], word[both])
-            index = np.full(len(word), -1)
-            index[both] = level.find(contexts, words.astype(np.uint32))[back]
+            of, contexts = pd.factorize(np.concatenate([[-1], index[:-1]]))
+            back, pairs = pd.factorize((of << 32) + np.where(word < 0, 0xFFFFFFFF, word))
+            index, own = level.find(contexts[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.uint32),
+                                    None if chance is None else "chance")
+            index = index[back]
             if chance is not None:
-                known, back = np.unique(context, return_inverse=True)
-                chance += level.backoff(known)[back]
+                chance += level.backoff(contexts)[of]
                 hit = index >= 0
-                chance[hit] = np.log10(10 ** level.values(index[hit], "chance") + 10 ** chance[hit])
+                chance[hit] = np.log10(10 ** own[back[hit]] + 10 ** chance[hit])
             index[end] = -1  # a text's first word follows the end alone, not the last words of another text
         return index
 
