@@ -37,6 +37,7 @@ HANDED_TOKENS = 2_000_000
 END = np.uint64(1)
 #: Quantised log10 probabilities cover this many powers of ten.
 DECADES = 16.0
+LN10 = np.log(10)
 
 _BIT_COUNT = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 _NTH_BIT = np.array([([k for k in range(8) if b >> k & 1] + [0] * 8)[:8] for b in range(256)], np.uint8)
@@ -68,7 +69,7 @@ class Pointers:
                    high, (np.cumsum(per_word) - per_word).astype(np.uint32))
 
     def __getitem__(self, k: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.ones, k, "right") - 1
+        word = np.searchsorted(self.ones, k.astype(np.uint32), "right") - 1  # of one type, else all are converted
         left = k - self.ones[word]
         octets = self.high.reshape(-1, 8)[word]
         up_to = np.cumsum(_BIT_COUNT[octets], axis=1, dtype=np.int64)
@@ -78,19 +79,6 @@ class Pointers:
         value = word * 64 + which * 8 + _NTH_BIT[octets[row, which], left - before] - k
         return (value << self.shift) + self.low[k] if self.shift else value
 
-    def all(self) -> np.ndarray:
-        """The whole sequence."""
-        at = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        at -= np.arange(len(at))
-        return (at << self.shift) + self.low if self.shift else at
-
-    def ranges(self, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values at ``k`` and after them; many of them are read from the whole sequence, which is quicker then."""
-        if len(k) * 64 > len(self.high) * 8:
-            values = self.all()
-            return values[k], values[k + 1]
-        return self[k], self[k + 1]
-
 
 @dataclass
 class Part:
@@ -112,7 +100,8 @@ class Part:
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Index of each (context, word), or -1: the successor of the word in its context's range."""
-        low, end = self.pointers.ranges(context)
+        of, different = pd.factorize(context)
+        low, end = self.pointers[different][of], self.pointers[different + 1][of]
         high, open_ = end.copy(), np.flatnonzero(low < end)
         while len(open_):
             a, b = low[open_], high[open_]
@@ -188,27 +177,23 @@ class Level:
             if p in self.first:
                 yield p, at, local[at]
 
-    def find(self, context: np.ndarray, word: np.ndarray, value: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each (context, word) of the level, or -1, and its ``counts`` or ``chance``, or 0."""
-        index, values = np.full(len(context), -1), np.zeros(len(context))
+    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of each (context, word) or -1, its count (single words) or log10 chance, and the context's backoff.
+
+        Backoff is the log10 weight that a context leaves to shorter ones; one without children leaves all.
+        """
+        index, value, backoff = np.full(len(context), -1), np.zeros(len(context)), np.zeros(len(context))
         for p, at, local in self._parts(context, word):
             part = Part.open(self.folder, p)
             found = part.find(local, word[at])
             hit = found >= 0
             index[at[hit]] = found[hit] + self.first[p]
-            if value:
-                values[at[hit]] = getattr(part, value)[found[hit]]
-        return index, restore(values) if value == "chance" else values
-
-    def backoff(self, context: np.ndarray) -> np.ndarray:
-        """Log10 of the weight that each context leaves to shorter ones; one without children leaves all."""
-        out = np.zeros(len(context))
+            value[at[hit]] = part.counts[found[hit]] if part.chance is None else restore(part.chance[found[hit]])
+            if part.backoff is not None:
+                backoff[at] = restore(part.backoff[local])
         own, which = self.layout.among_frequent(context)
-        out[own] = self.shared[which[own]]
-        rest = np.flatnonzero(~own)
-        for p, at, local in self._parts(context[rest], rest):
-            out[rest[at]] = restore(Part.open(self.folder, p).backoff[local])
-        return out
+        backoff[own] = self.shared[which[own]]
+        return index, value, backoff
 
 
 @dataclass(frozen=True)
@@ -226,7 +211,7 @@ class Model:
         if not self.levels:
             return np.full(len(hashes), -1), np.zeros(len(hashes))
         back, different = pd.factorize(hashes)
-        index, count = self.levels[0].find(*split_hash(different, self.bits), "counts")
+        index, count, _ = self.levels[0].find(*split_hash(different, self.bits))
         return index[back], count[back]
 
     def single(self, count: np.ndarray) -> np.ndarray:
@@ -246,13 +231,12 @@ class Model:
         for level in self.levels[1:]:
             of, contexts = pd.factorize(np.concatenate([[-1], index[:-1]]))
             back, pairs = pd.factorize((of << 32) + np.where(word < 0, 0xFFFFFFFF, word))
-            index, own = level.find(contexts[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.uint32),
-                                    None if chance is None else "chance")
-            index = index[back]
+            index, own, backoff = level.find(contexts[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.uint32))
             if chance is not None:
-                chance += level.backoff(contexts)[of]
-                hit = index >= 0
-                chance[hit] = np.log10(10 ** own[back[hit]] + 10 ** chance[hit])
+                chance += backoff[back]
+                hit = index[back] >= 0
+                chance[hit] = np.logaddexp(own[back[hit]] * LN10, chance[hit] * LN10) / LN10
+            index = index[back]
             index[end] = -1  # a text's first word follows the end alone, not the last words of another text
         return index
 
