@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold
-from strata.plans.silver import build_silver
+from strata.plans.silver import build_silver, silver_sales
 from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS
 from strata.sources import feeds
 from strata.sources.csv import read_feed_csv, split_good_and_bad
@@ -24,6 +24,8 @@ from strata.sources.raw import conform_to_schema, schema_mismatches
 from strata.sources.warehouse import Version, Warehouse, new_run_id
 
 LAYER_ROW = "*"
+#: Which delivered line a raw row came from: stored with it but not shown, so that no later job loads the line again.
+LINE = ("line_id", "file_name", "line_no")
 
 
 class LoadFailed(RuntimeError):
@@ -53,8 +55,8 @@ class _Step:
         self.parallelism = parallelism
 
     def table(self, name: str, build: Callable[[], DataFrame], rows_read: Callable[[], int] | None = None,
-              partition_by: list[str] | None = None) -> None:
-        self.pending.append((name, build, rows_read, partition_by))
+              hidden: tuple[str, ...] = ()) -> None:
+        self.pending.append((name, build, rows_read, hidden))
 
     def run(self) -> None:
         pending, self.pending = self.pending, []
@@ -64,14 +66,14 @@ class _Step:
             list(pool.map(lambda args: self._write(*args), pending))
 
     def _write(self, name: str, build: Callable[[], DataFrame], rows_read: Callable[[], int] | None,
-               partition_by: list[str] | None) -> None:
+               hidden: tuple[str, ...]) -> None:
         start = time.monotonic()
         if (self.layer, name) in self.done:
             self.written[name] = self.done[(self.layer, name)]
             self._record(name, self.read_before.get((self.layer, name)), self.written[name], "ok", None, start)
             return
         try:
-            version = self.warehouse.store(build(), self.layer, name, self.run_id, partition_by)
+            version = self.warehouse.store(build(), self.layer, name, self.run_id, hidden=hidden)
             if self.stored is None:
                 self.warehouse.commit(version)
             else:
@@ -144,7 +146,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, run
         if feed not in RAW_SCHEMAS:
             continue
         of_feed = judged.where(F.col("feed") == feed)
-        step.table(feed, lambda f=feed, j=of_feed: feeds.typed_rows(j, f, keep=()), rows_read=of_feed.count)
+        step.table(feed, lambda f=feed, j=of_feed: feeds.typed_rows(j, f, keep=LINE), rows_read=of_feed.count, hidden=LINE)
         summary.append(feed)
     # A feed that has never delivered a file still gets its (empty) raw table.
     for feed, schema in RAW_SCHEMAS.items():
@@ -168,10 +170,11 @@ def quarantined(judged: DataFrame) -> DataFrame:
 
 def write_ingested(judged: DataFrame, warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """Replace each raw table with the typed accepted lines of its feed, and the quarantine with the rejected ones."""
-    tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed, keep=()) for feed in RAW_SCHEMAS}
+    tables = {feed: feeds.typed_rows(judged.where(F.col("feed") == feed), feed, keep=LINE) for feed in RAW_SCHEMAS}
     tables["quarantine"] = quarantined(judged)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        rows = pool.map(lambda item: warehouse.write(item[1], "bronze", item[0], run_id), tables.items())
+        rows = pool.map(lambda item: warehouse.write(item[1], "bronze", item[0], run_id, hidden=(
+            LINE if item[0] in RAW_SCHEMAS else ())), tables.items())
         return dict(zip(tables, rows))
 
 
@@ -222,9 +225,14 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wareh
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conformed = {name: conform_to_schema(df, RAW_SCHEMAS[name]) for name, df in raw.items()}
     silver = build_silver(conformed, as_of, loaded_at)
+    # Order lines keep their origin, so that appending deliveries later leaves out those that this load has read.
+    sales = raw["crm_sales_details"]
+    origin = tuple(c for c in ("file_name", "line_no") if c in sales.columns)
+    silver["crm_sales_details"] = silver_sales(
+        conform_to_schema(sales, RAW_SCHEMAS["crm_sales_details"], keep=origin), loaded_at, keep=origin)
     step = _Step(warehouse, run_id, "silver", resume)
     for name, df in silver.items():
-        step.table(name, lambda d=df: d, rows_read=conformed[name].count)
+        step.table(name, lambda d=df: d, rows_read=conformed[name].count, hidden=origin if name == "crm_sales_details" else ())
     step.finish()
     return spark.createDataFrame(list(step.written.items()), "table_name string, rows_written long")
 
@@ -286,7 +294,7 @@ def full_load_from_folder(spark: SparkSession, base_path: str, warehouse: Wareho
 def _load_upper_layers(spark: SparkSession, warehouse: Warehouse, as_of: dt.date | None,
                        loaded_at: dt.datetime | None, run_id: str, resume: bool) -> DataFrame:
     """Clean the stored raw tables and publish the star over the stored cleaned ones."""
-    raw = {name: warehouse.read("bronze", name) for name in RAW_SCHEMAS}
+    raw = {name: warehouse.whole("bronze", name) for name in RAW_SCHEMAS}
     load_silver(spark, raw, warehouse, run_id, as_of, loaded_at, resume)
     silver = {name: warehouse.read("silver", name) for name in RAW_SCHEMAS}
     publish_gold(spark, silver, warehouse, run_id, resume)

@@ -47,14 +47,15 @@ def cleaned_customer_columns() -> list[Column]:
     ]
 
 
+def cleaned_customer_row(loaded_at: dt.datetime | None = None) -> list[Column]:
+    """All columns of the cleaned customer table, from a customer's newest raw record."""
+    return [F.col("cst_id"), F.col("cst_key"), *cleaned_customer_columns(),
+            parse_iso_date("cst_create_date").alias("cst_create_date"), load_time(loaded_at).alias(LOAD_TIME_COLUMN)]
+
+
 def silver_customers(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """One newest row per non-NULL customer id, names trimmed, codes decoded, date typed."""
-    latest = latest_customer_rows(raw)
-    return latest.select(
-        "cst_id", "cst_key", *cleaned_customer_columns(),
-        parse_iso_date("cst_create_date").alias("cst_create_date"),
-        load_time(loaded_at).alias(LOAD_TIME_COLUMN),
-    )
+    return latest_customer_rows(raw).select(*cleaned_customer_row(loaded_at))
 
 
 def product_version_order() -> list[Column]:
@@ -102,9 +103,9 @@ def cleaned_sales_columns() -> list[Column]:
     ]
 
 
-def silver_sales(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Every order line with three dates parsed and sales and price repaired."""
-    return raw.select(*cleaned_sales_columns(), load_time(loaded_at).alias(LOAD_TIME_COLUMN))
+def silver_sales(raw: DataFrame, loaded_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order line with three dates parsed and sales and price repaired, and the columns ``keep``."""
+    return raw.select(*cleaned_sales_columns(), load_time(loaded_at).alias(LOAD_TIME_COLUMN), *keep)
 
 
 def silver_demographics(raw: DataFrame, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None

@@ -62,6 +62,11 @@ def _feed_checks(feed: str, fields: Column) -> tuple[Column, Column]:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Judge data lines (line_no above 1): adds ``fields``, ``accepted`` and ``reason``."""
+    return with_judgement(lines.where(F.col("line_no") > 1))
+
+
+def with_judgement(lines: DataFrame) -> DataFrame:
+    """All lines with ``fields``, ``accepted`` and ``reason``; the last two mean nothing for header lines."""
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = split_line(F.col("line"))
     expected = _field_count_expr()
@@ -77,8 +82,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(bad_date, F.lit("bad_date"))
     )
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", fields)
+        lines.withColumn("fields", fields)
         .withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
     )
@@ -108,10 +112,9 @@ def deliveries(lines: DataFrame) -> DataFrame:
 def assign_deliveries(lines: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Tag each line with ``delivered_at``: the latest delivery of its file starting at or before it.
 
-    The deliveries of each file are gathered into one small sorted array per file
-    (one row per file name, broadcast when its size is proven small) so that each
-    line finds its delivery with one equi-join and an array lookup, without
-    sorting a whole file in one task.
+    The deliveries of each file are gathered into one small sorted array per file,
+    so that each line finds its delivery with one equi-join and an array lookup,
+    without sorting a whole file in one task.
     """
     delivered = deliveries(lines) if delivered is None else delivered
     per_file = delivered.groupBy("file_name").agg(F.sort_array(F.collect_set(DELIVERY)).alias("_starts"))
@@ -125,6 +128,12 @@ def first_deliveries(delivered: DataFrame) -> DataFrame:
     return delivered.groupBy("file_name").agg(F.min(DELIVERY).alias(DELIVERY))
 
 
+def of_first_deliveries(lines: DataFrame) -> DataFrame:
+    """Lines, headers included, that belong to the first delivery of their file."""
+    delivered = deliveries(lines)
+    return assign_deliveries(lines, delivered).join(first_deliveries(delivered), ["file_name", DELIVERY], "left_semi")
+
+
 def newest_files(delivered: DataFrame) -> DataFrame:
     """Per feed, the file whose latest delivery is latest, with that delivery's time."""
     latest = delivered.groupBy("feed", "file_name").agg(F.max(DELIVERY).alias(DELIVERY))

@@ -9,15 +9,15 @@ from pyspark.sql import types as T
 from strata.schemas import RAW_SCHEMAS, type_family
 
 
-def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in declared order, converting each to its declared type."""
+def conform_to_schema(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the declared columns in declared order, converting each to its declared type, then those of ``keep``."""
     present = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         source = present.get(field.name.lower())
         col = F.col(source) if source is not None else F.lit(None)
         cols.append(col.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def schema_mismatches(raw: dict[str, DataFrame]) -> list[str]:

@@ -118,17 +118,18 @@ class Warehouse:
     def _create_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
 
-    def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
-              ) -> int:
+    def write(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None,
+              hidden: tuple[str, ...] = ()) -> int:
         """Write ``df`` as a new version and commit it; returns the rows written."""
-        version = self.store(df, layer, table, run_id, partition_by)
+        version = self.store(df, layer, table, run_id, partition_by, hidden)
         self.commit(version)
         return version.rows
 
-    def store(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
-              ) -> Version:
+    def store(self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None,
+              hidden: tuple[str, ...] = ()) -> Version:
         """Write ``df`` as a new version that readers see only after ``commit``.
 
+        Columns in ``hidden`` are stored, but ``read`` returns them only on request.
         The row count is observed during the write itself, so the data is read once.
         """
         path = self.version_path(layer, table, run_id)
@@ -137,7 +138,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return Version(layer, table, run_id, path, int(obs.get["rows"]), None if partition_by else df.schema)
+        shown = T.StructType([f for f in df.schema.fields if f.name not in hidden])
+        return Version(layer, table, run_id, path, int(obs.get["rows"]), None if partition_by and not hidden else shown)
 
     def commit(self, *versions: Version) -> None:
         """Make stored versions current: one of any table, or several tables of the star at once."""
@@ -226,14 +228,18 @@ class Warehouse:
         """The rows of one stored version, whether it is current or not."""
         if columns is None:
             return self.spark.read.parquet(path)
-        fields = T.StructType.fromJson(json.loads(columns)).fields
-        return self.spark.read.schema(T.StructType([*fields, *more])).parquet(path)
+        fields = [*T.StructType.fromJson(json.loads(columns)).fields, *more]
+        return self.spark.read.schema(T.StructType(fields)).parquet(path).select(*[f.name for f in fields])
 
     def read(self, layer: str, table: str, more: tuple[T.StructField, ...] = ()) -> DataFrame:
         """The newest committed version of a table, with columns ``more`` that appended rows may have (else null)."""
         latest = self._current(layer, table)
         return self.open(latest["path"], latest["columns"], more)
 
+    def whole(self, layer: str, table: str) -> DataFrame:
+        """The newest committed version of a table with all stored columns."""
+        return self.open(self._current(layer, table)["path"])
+
     def star(self) -> dict[str, DataFrame]:
         """The three tables of the star as last published, for reads that have to fit each other.
 
