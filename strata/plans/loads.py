@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold
-from strata.plans.silver import build_silver, silver_sales
+from strata.plans.silver import build_silver, silver_demographics, silver_locations, silver_sales
 from strata.schemas import FEED_FIELD_COUNTS, FEED_FILES, RAW_SCHEMAS
 from strata.sources import feeds
 from strata.sources.csv import read_feed_csv, split_good_and_bad
@@ -225,14 +225,21 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wareh
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conformed = {name: conform_to_schema(df, RAW_SCHEMAS[name]) for name, df in raw.items()}
     silver = build_silver(conformed, as_of, loaded_at)
-    # Order lines keep their origin, so that appending deliveries later leaves out those that this load has read.
-    sales = raw["crm_sales_details"]
-    origin = tuple(c for c in ("file_name", "line_no") if c in sales.columns)
-    silver["crm_sales_details"] = silver_sales(
-        conform_to_schema(sales, RAW_SCHEMAS["crm_sales_details"], keep=origin), loaded_at, keep=origin)
+    # Tables cleaned row by row keep where rows came from, so that later deliveries leave out what this load has read.
+    origin = {name: tuple(c for c in ("file_name", "line_no") if c in raw[name].columns) for name in silver}
+
+    def traced(name: str) -> DataFrame:
+        return conform_to_schema(raw[name], RAW_SCHEMAS[name], keep=origin[name])
+
+    silver |= {
+        "crm_sales_details": silver_sales(traced("crm_sales_details"), loaded_at, origin["crm_sales_details"]),
+        "erp_cust_az12": silver_demographics(traced("erp_cust_az12"), as_of, loaded_at, origin["erp_cust_az12"]),
+        "erp_loc_a101": silver_locations(traced("erp_loc_a101"), loaded_at, origin["erp_loc_a101"]),
+    }
     step = _Step(warehouse, run_id, "silver", resume)
     for name, df in silver.items():
-        step.table(name, lambda d=df: d, rows_read=conformed[name].count, hidden=origin if name == "crm_sales_details" else ())
+        step.table(name, lambda d=df: d, rows_read=conformed[name].count,
+                   hidden=tuple(c for c in origin[name] if c in df.columns))
     step.finish()
     return spark.createDataFrame(list(step.written.items()), "table_name string, rows_written long")
 

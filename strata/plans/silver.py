@@ -108,23 +108,24 @@ def silver_sales(raw: DataFrame, loaded_at: dt.datetime | None = None, keep: tup
     return raw.select(*cleaned_sales_columns(), load_time(loaded_at).alias(LOAD_TIME_COLUMN), *keep)
 
 
-def silver_demographics(raw: DataFrame, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None
-                        ) -> DataFrame:
+def silver_demographics(raw: DataFrame, as_of: dt.date | None = None, loaded_at: dt.datetime | None = None,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """ERP demographics: NAS prefix stripped, future birth dates nulled, gender words decoded."""
     return raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
         F.when(F.col("bdate") <= run_date(as_of), F.col("bdate")).alias("bdate"),
         decode("gen", ERP_GENDER_CODES).alias("gen"),
-        load_time(loaded_at).alias(LOAD_TIME_COLUMN),
+        load_time(loaded_at).alias(LOAD_TIME_COLUMN), *keep,
     )
 
 
-def silver_locations(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def silver_locations(raw: DataFrame, loaded_at: dt.datetime | None = None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """ERP locations: country codes decoded, ids untouched."""
     return raw.select(
         "cid",
         decode("cntry", COUNTRY_CODES).alias("cntry"),
-        load_time(loaded_at).alias(LOAD_TIME_COLUMN),
+        load_time(loaded_at).alias(LOAD_TIME_COLUMN), *keep,
     )
 
 
