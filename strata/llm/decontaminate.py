@@ -86,7 +86,6 @@ def template_windows(texts: DataFrame, size: int, members: np.ndarray | None = N
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             offsets, data = text_buffers(batch.column(1))
             for a, b in chunks(offsets):
                 bounds, words, templates = canonical_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
@@ -104,7 +103,7 @@ def template_windows(texts: DataFrame, size: int, members: np.ndarray | None = N
                     at = np.flatnonzero(use if known is None else use & may_contain(known.value, window))
                     span = at[:, None] + np.arange(size)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[owner[at]], pa.int64()), pa.array(at - bounds[owner[at] - a], pa.int64()),
+                        [batch.column(0).take(pa.array(owner[at])).cast(pa.int64()), pa.array(at - bounds[owner[at] - a], pa.int64()),
                          pa.array(window[at].view(np.int64)),
                          pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()),
                                                   pa.array(words[span].ravel().view(np.int64))),
@@ -168,9 +167,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, sha
     ``share``; it is taken over all windows and over those that still say enough with names left open, and the higher counts. ``slot_agreement`` is the share of the item's slots whose value is matched by its most frequent
     counterpart, at least ``agreement`` (1 without slots). A document can hold several copies of an item, each filled
     in its own way, so every copy that has ``share`` of the windows is judged by itself and the best one counts.
+    An item without id goes by a negative number made from its text.
     Items without a window of ``LITERALS`` plain words are too short or too general to be found.
     """
-    items = template_windows(benchmark.select("item_id", "text"), size).withColumnsRenamed(
+    named = F.coalesce("item_id", -1 - F.xxhash64("text").bitwiseAND(2**62 - 1))
+    items = template_windows(benchmark.select(named.alias("item_id"), "text"), size).withColumnsRenamed(
         {"id": "item_id", "words": "item_words"}).checkpoint()
 
     def places(name: str) -> list[Column]:

@@ -189,6 +189,8 @@ def score_containers(page: ParsedPage) -> dict[int, float]:
 
     The share of the page's running text inside it times the share of running text in all it holds. A
     container counts half if one container in it has nearly all of its text, as that is the closer fit.
+    An ``article`` or ``main`` element and what it holds never does: the headline, lead and closing
+    paragraphs beside the inner container belong to the article.
     """
     text, other = [0] * len(page.boxes), [0] * len(page.boxes)
     for box, words, links in page.blocks:
@@ -198,7 +200,8 @@ def score_containers(page: ParsedPage) -> dict[int, float]:
     for k in range(len(page.boxes) - 1, 0, -1):
         text[page.boxes[k].parent] += text[k]
         other[page.boxes[k].parent] += other[k]
-    outer = {page.boxes[k].parent for k in range(1, len(page.boxes)) if text[k] > 0.9 * text[page.boxes[k].parent]}
+    outer = {page.boxes[k].parent for k in range(1, len(page.boxes)) if text[k] > 0.9 * text[page.boxes[k].parent]
+             and not page.boxes[page.boxes[k].parent].article}
     return {k: text[k] / text[0] * text[k] / (text[k] + other[k]) * (0.5 if k in outer else 1)
             for k in range(len(page.boxes)) if text[k] and not page.boxes[k].side}
 

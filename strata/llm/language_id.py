@@ -30,7 +30,12 @@ LEAST_SCORE = 0.5
 #: ... unless more than this share of held-out labelled documents would score as low.
 CLEAN_LOSS = 0.001
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; fractions and numbers in circles are none."""
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text or ""))
 
 
 @dataclass
@@ -195,7 +200,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = [*shared.value.languages, UNDETERMINED]
         for batch in batches:
             texts = batch.column(1)
-            lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+            lettered = np.array([has_letter(t) for t in texts.to_pylist()], bool)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if len(names) > 1 and len(texts):
                 p = document_probabilities(shared.value, texts)

@@ -28,7 +28,7 @@ from strata.llm.words import hash_words
 from strata.session import shared_dir
 
 #: Training tokens whose n-grams make one part of a level, on average, and that make a context a frequent one.
-PART_TOKENS = 1_000_000
+PART_TOKENS = 4_000_000
 #: Tokens looked up together; repeated words in a block cost one lookup.
 BLOCK_TOKENS = 1_000_000
 #: Tokens whose n-grams a task adds up before it hands them on.
@@ -177,10 +177,10 @@ class Level:
             if p in self.first:
                 yield p, at, local[at]
 
-    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, context: np.ndarray, word: np.ndarray, weigh: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of each (context, word) or -1, its count (single words) or log10 chance, and the context's backoff.
 
-        Backoff is the log10 weight that a context leaves to shorter ones; one without children leaves all.
+        Without ``weigh`` only the index is looked up. Backoff is the log10 weight that a context leaves to shorter ones; one without children leaves all.
         """
         index, value, backoff = np.full(len(context), -1), np.zeros(len(context)), np.zeros(len(context))
         for p, at, local in self._parts(context, word):
@@ -188,6 +188,8 @@ class Level:
             found = part.find(local, word[at])
             hit = found >= 0
             index[at[hit]] = found[hit] + self.first[p]
+            if not weigh:
+                continue
             value[at[hit]] = part.counts[found[hit]] if part.chance is None else restore(part.chance[found[hit]])
             if part.backoff is not None:
                 backoff[at] = restore(part.backoff[local])
@@ -231,7 +233,8 @@ class Model:
         for level in self.levels[1:]:
             of, contexts = pd.factorize(np.concatenate([[-1], index[:-1]]))
             back, pairs = pd.factorize((of << 32) + np.where(word < 0, 0xFFFFFFFF, word))
-            index, own, backoff = level.find(contexts[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.uint32))
+            index, own, backoff = level.find(contexts[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.uint32),
+                                             weigh=chance is not None)
             if chance is not None:
                 chance += backoff[back]
                 hit = index[back] >= 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.llm import decontaminate, exact_dedup, jaccard_join, mixing, ngram_trie
 from strata.llm.chat_format import conversation_digests, format_conversations
 from strata.llm.html_text import extract_main_text, main_text, parse_page
-from strata.llm.language_id import documents_in_a_language, identify_languages, languages_of_documents, train_on
+from strata.llm.language_id import documents_in_a_language, has_letter, identify_languages, languages_of_documents, train_on
 from strata.llm.license_scan import WordAutomaton, scan_licenses, split_words
 from strata.llm.token_counts import WORD_END, PieceCounter, count_tokens
 
@@ -266,6 +266,20 @@ def test_article_in_common_markup(page):
     assert main_text(parse_page(page.format("".join(f"<p>{part}</p>" for part in parts))), None) == "\n".join(parts)
 
 
+def test_headline_and_lead_beside_the_inner_container_stay(spark):
+    """With and without the votes of other pages of the host; the pages are made up."""
+    body = "<p>Running text of the article." * 30
+    page = f"<body><nav>Home</nav><article><h1>Title</h1><p>Lead.</p><div class=entry-content>{body}</div><p>End.</p></article></body>"
+    expected = "Title\nLead.\n" + "Running text of the article.\n" * 30 + "End."
+    pages = [(i, "http://a.example/x", page) for i in range(4)] + [(9, None, page)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(got) == 5 and {r.text for r in got} == {expected}
+
+
+def test_only_letters_are_letters():
+    assert [has_letter(t) for t in ("½ ² ①", "12_3", None, "", "x", "½ß", "語")] == [False] * 4 + [True] * 3
+
+
 def test_article_outside_the_layout_of_other_pages(spark):
     # Made-up pages: most have their text in a plain box, where one page has a short note and pages without host a teaser.
     usual = "<body><div>" + "<p>Plain text of a usual page." * 9 + "</div></body>"
@@ -327,6 +341,9 @@ def test_contamination_with_changed_numbers(spark, docs):
         spark.createDataFrame([(1, question), (2, None), (3, "Too short")], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} >= {(0, 1), (2, 1)} and {r.doc_id for r in got} <= {0, 1, 2}
     assert decontaminate.find_contamination(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+    unnamed = decontaminate.find_contamination(spark.createDataFrame([(0, question)], "doc_id long, text string"),
+                                               spark.createDataFrame([(None, question), (1, "Too short")], "item_id long, text string"))
+    assert [r.item_id < 0 for r in unnamed.collect()] == [True]
 
 
 def test_contamination_by_several_copies_of_a_template(spark):
