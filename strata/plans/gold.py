@@ -39,7 +39,6 @@ def current_products_with_categories(products: DataFrame, categories: DataFrame)
     """Current product versions (no end date) left-joined to their categories."""
     current = products.where(F.col("prd_end_date").isNull())
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    # The category lookup does not grow with the data, but its size is still checked.
     joined = current.join(cats, current["cat_id"] == cats["_cat_id"], "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
