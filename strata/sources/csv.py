@@ -1,7 +1,7 @@
 """CSV feed files read straight into raw tables.
 
 Fields are bound by position to the feed's declared schema; the header is
-skipped whatever its names, quotes are plain text and padding is kept, so the
+skipped whatever its names, quoted fields may hold commas and line breaks, and padding is kept, so the
 raw layer holds exactly what the source sent. Lines that cannot be typed are
 kept in a ``_corrupt_record`` column instead of failing the read.
 """
