@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import _sql as q
-from strata.plans import loads
+from strata.plans import increments, loads
 from strata.plans.silver import build_silver
 from strata.schemas import FEED_FIELD_COUNTS, RAW_SCHEMAS
 from strata.session import scratch_path
@@ -38,13 +38,14 @@ def _expected_sql() -> str:
     return "CASE feed " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in FEED_FIELD_COUNTS.items()) + " END"
 
 
-def _judge_sql(source: str) -> str:
+def _judge_sql(source: str, fields: str = "string_split(regexp_replace(line, '\\r$', ''), ',')",
+               expected: str = _expected_sql()) -> str:
     """Judgement of data lines in SQL, for tests with an independent engine."""
     ints = {"crm_cust_info": [(1, "BIGINT")], "crm_prd_info": [(1, "BIGINT"), (4, "INTEGER")],
             "crm_sales_details": [(3, "BIGINT"), (7, "INTEGER"), (8, "INTEGER"), (9, "INTEGER")]}
 
     def int_ok(i, t):
-        f = f"trim(f[{i}], ' ')"
+        f = f"trim(replace(f[{i}], ',', ''), ' ')"
         return f"({f} = '' OR (regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS {t}) IS NOT NULL))"
 
     bad_int = "CASE feed " + " ".join(
@@ -53,15 +54,49 @@ def _judge_sql(source: str) -> str:
     bad_date = ("(feed = 'erp_cust_az12' AND NOT (f[2] = '' OR (regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
                 "AND try_strptime(f[2], '%Y-%m-%d') IS NOT NULL)))")
     return f"""SELECT line_id, feed, file_name, line_no, reason IS NULL AS accepted, reason FROM (
-  SELECT *, CASE WHEN t = '' THEN 'blank' WHEN len(f) <> {_expected_sql()} THEN 'field_count'
+  SELECT *, CASE WHEN t = '' THEN 'blank' WHEN len(f) <> {expected} THEN 'field_count'
     WHEN {bad_int} THEN 'bad_integer' WHEN {bad_date} THEN 'bad_date' END AS reason
-  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t, {fields} AS f
         FROM {source} WHERE line_no > 1))"""
 
 
 INGEST_FEED_LINES_SQL = _judge_sql("feed_lines")
 
 
+def recover_rejected_lines(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Read quarantined lines by CSV quoting and their file's own header, and load those that turn out valid.
+
+    Returns each line found in quarantine, why it was rejected, and whether it was recovered or what still
+    speaks against it. A warehouse without a quarantine first ingests the delivered lines in ``base_dir``.
+    """
+    wh = _warehouse(spark, warehouse_root)
+    lines = feed_lines(spark, base_dir)
+    if not wh.exists("bronze", "quarantine"):
+        run_id = new_run_id()
+        loads.write_ingested(loads.stage_judged_lines(lines, wh, run_id), wh, run_id)
+    again = increments.recover_quarantined(wh, lines)
+    return again.select("line_id", "feed", "file_name", "line_no", F.col("first_reason").alias("reason"),
+                        F.col("accepted").alias("recovered"), F.col("reason").alias("remaining_reason"))
+
+
+def _quoted_fields_sql(line: str) -> str:
+    """Fields of a line by CSV quoting: the text of a quoted one without outer quotes, then what follows it."""
+    quoted = '"([^"]*(?:""[^"]*)*)'
+    return f"""list_transform(regexp_extract_all(',' || regexp_replace({line}, '\\r$', ''), ',("[^"]*(?:""[^"]*)*(?:"[^,]*)?|[^,]*)', 1),
+    lambda x: CASE WHEN x LIKE '"%' THEN replace(regexp_extract(x, '^{quoted}', 1), '""', '"') || regexp_extract(x, '^{quoted}"?(.*)$', 2)
+         ELSE x END)"""
+
+
+RECOVER_REJECTED_LINES_SQL = f"""WITH first_reading AS ({_judge_sql('feed_lines')}),
+headers AS (SELECT file_name, len({_quoted_fields_sql('arg_min(line, received_at)')}) AS width
+            FROM feed_lines WHERE line_no = 1 GROUP BY file_name),
+rejected AS (SELECT l.*, h.width FROM feed_lines l JOIN first_reading r ON r.line_id = l.line_id AND NOT r.accepted
+             LEFT JOIN headers h ON h.file_name = l.file_name),
+second_reading AS ({_judge_sql('rejected', _quoted_fields_sql('line'), f'coalesce(width, {_expected_sql()})')})
+SELECT s.line_id, s.feed, s.file_name, s.line_no, f.reason, s.accepted AS recovered, s.reason AS remaining_reason
+FROM second_reading s JOIN first_reading f ON f.line_id = s.line_id"""
+
+
 def feed_header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered files whose header field count differs from their feed's declared count."""
     headers = feeds.header_field_counts(feed_lines(spark, base_dir))

@@ -4,7 +4,8 @@ A line is judged on its own: the header (line 1) is skipped, a trailing carriage
 return dropped, fields split at every comma (quotes are plain text), and the
 line is rejected with a reason when it is blank, has the wrong field count, or
 holds an unreadable integer or date. Accepted lines are typed by position into
-the raw columns of their feed.
+the raw columns of their feed. ``judge_again`` gives rejected lines a second reading,
+by CSV quoting and the width of their file's own header.
 
 A file may be delivered more than once; each delivery is identified by the
 arrival time of its header line, and every line belongs to the latest delivery
@@ -36,6 +37,22 @@ def split_line(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
 
 
+#: One field after its comma: quoted text may hold commas and doubled quotes; without a closing quote it takes the rest.
+_QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*)?|[^,]*)'
+
+
+def split_quoted_line(line: Column) -> Column:
+    """Fields of a line by CSV quoting: quoted fields may hold commas, and lose their outer quotes."""
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_extract(field, r'^"([^"]*+(?:""[^"]*+)*+)', 1)
+        # What follows the closing quote belongs to the field as it is.
+        rest = F.substring(field, F.length(inner) + 3, F.length(field))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+    text = F.concat(F.lit(","), F.regexp_replace(line, r"\r\z", ""))
+    return F.transform(F.regexp_extract_all(text, F.lit(_QUOTED_FIELD), 1), unquoted)
+
+
 def _integer_ok(text: Column, data_type: T.DataType) -> Column:
     trimmed = F.trim(text)
     fits = trimmed.try_cast(data_type).isNotNull() & trimmed.rlike(r"^-?[0-9]+\z")
@@ -65,11 +82,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return with_judgement(lines.where(F.col("line_no") > 1))
 
 
-def with_judgement(lines: DataFrame) -> DataFrame:
-    """All lines with ``fields``, ``accepted`` and ``reason``; the last two mean nothing for header lines."""
+def with_judgement(lines: DataFrame, fields: Column | None = None, expected: Column | None = None) -> DataFrame:
+    """All lines with ``fields``, ``accepted`` and ``reason``; the last two mean nothing for header lines.
+
+    By default lines are split at every comma and must have their feed's declared number of fields.
+    """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    fields = split_line(F.col("line"))
-    expected = _field_count_expr()
+    fields = split_line(F.col("line")) if fields is None else fields
+    expected = _field_count_expr() if expected is None else expected
     bad_integer, bad_date = F.lit(False), F.lit(False)
     for feed in FEED_FIELD_COUNTS:
         ints, dates = _feed_checks(feed, fields)
@@ -88,6 +108,32 @@ def with_judgement(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_widths(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``header_fields``: the fields in each file's header, of its first delivery, by CSV quoting."""
+    first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min_by("line", "received_at").alias("line"))
+    return first.select("file_name", F.size(split_quoted_line(F.col("line"))).alias("header_fields"))
+
+
+def judge_again(rejected: DataFrame, widths: DataFrame) -> DataFrame:
+    """Judge rejected lines by CSV quoting and the width of their file's header (see ``header_widths``).
+
+    A line of a file without header must have its feed's declared fields. Fields beyond the declared
+    ones are left out when the line is typed, and integers may be written with commas.
+    """
+    integers = [f"{feed}:{i}" for feed, schema in RAW_SCHEMAS.items()
+                for i, field in enumerate(schema.fields) if field.name in INTEGER_COLUMNS]
+
+    def readable(value: Column, at: Column) -> Column:
+        is_integer = F.concat_ws(":", F.col("feed"), at.cast("string")).isin(integers)
+        return F.when(is_integer, F.replace(value, F.lit(","), F.lit(""))).otherwise(value)
+
+    declared = _field_count_expr()
+    split = rejected.join(widths, "file_name", "left").withColumn("_split", split_quoted_line(F.col("line")))
+    judged = with_judgement(split, F.transform("_split", readable),
+                            F.when(declared.isNotNull(), F.coalesce("header_fields", declared)))
+    return judged.drop("_split", "header_fields")
+
+
 def typed_rows(judged: DataFrame, feed: str, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Accepted lines of one feed typed by position into its raw columns; empty fields are NULL."""
     cols = []
