@@ -53,6 +53,11 @@ def split_quoted_line(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_QUOTED_FIELD), 1), unquoted)
 
 
+def last_field(line: Column) -> Column:
+    """The last field of a line by CSV quoting, quotes included."""
+    return F.element_at(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), 1), -1)
+
+
 def _integer_ok(text: Column, data_type: T.DataType) -> Column:
     trimmed = F.trim(text)
     fits = trimmed.try_cast(data_type).isNotNull() & trimmed.rlike(r"^-?[0-9]+\z")
