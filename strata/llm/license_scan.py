@@ -1,9 +1,9 @@
 """Find licence notices with templates whose markup says what may vary.
 
 A template is licence wording with markup: ``<<beginOptional>> ... <<endOptional>>`` encloses words that
-may be missing, ``<<var;match="...">>`` stands for one to ``VARIABLE_WORDS`` words that each match
-a pattern. Templates are compiled into one automaton over words. It accepts a passage only when all
-mandatory wording is there, word for word. Fixed phrases are counted besides.
+may be missing, ``<<var;match="...">>`` stands for one or more words that each match a pattern, as few as
+the wording after them allows. Templates are compiled into one automaton over words. It accepts a passage
+only when all mandatory wording is there, word for word. Fixed phrases are counted besides.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame
 #: Phrases whose places are counted, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Words that one replaceable region may take.
-VARIABLE_WORDS = 12
-
 _VERSION = '<<beginOptional>>version<<endOptional>> <<var;match="[0-9]+">>'
 
 #: Label -> templates, in the licences' public wording.
@@ -71,10 +68,12 @@ class WordAutomaton:
         self.patterns: list[list[tuple[re.Pattern, int]]] = []
         self.skips: list[list[int]] = []
         self.accepts: dict[int, str] = {}
+        #: States in which a replaceable region may take another word or end, with the template's label.
+        self.loops: dict[int, str] = {}
         start = self._state()
         for label, wordings in templates.items():
             for wording in wordings:
-                self.accepts[self._compile(start, wording)] = label
+                self.accepts[self._compile(start, wording, label)] = label
         self.start = self._closure({start})
         #: Words that can open a passage; None if any word can.
         self.openers = None if any(self.patterns[s] for s in self.start) else {w for s in self.start for w in self.words[s]}
@@ -85,7 +84,7 @@ class WordAutomaton:
         self.skips.append([])
         return len(self.words) - 1
 
-    def _compile(self, start: int, wording: str) -> int:
+    def _compile(self, start: int, wording: str, label: str) -> int:
         now = self._state()
         self.skips[start].append(now)
         optional, at = [], 0
@@ -102,13 +101,12 @@ class WordAutomaton:
             elif m[1] == "endOptional":
                 self.skips[optional.pop()].append(now)
             else:
-                end = self._state()
-                for _ in range(VARIABLE_WORDS):
-                    after = self._state()
-                    self.patterns[now].append((re.compile(m[2].encode()), after))
-                    self.skips[after].append(end)
-                    now = after
-                now = end
+                region = self._state()
+                self.patterns[now].append((re.compile(m[2].encode()), region))
+                self.patterns[region].append((re.compile(m[2].encode()), region))
+                now = self._state()
+                self.loops |= {region: label, now: label}
+                self.skips[region].append(now)
         raise AssertionError("unreachable")
 
     def _closure(self, states: set[int]) -> frozenset[int]:
@@ -120,20 +118,33 @@ class WordAutomaton:
                     waiting.append(after)
         return frozenset(states)
 
-    def match(self, words: list[bytes], at: int) -> tuple[int, set[str]]:
-        """End of the longest passage accepted from ``at`` (``at`` if none) and all labels accepted."""
-        states, end, labels = self.start, at, set()
-        while states and at < len(words):
-            after: set[int] = set()
-            for s in states:
-                after.update(self.words[s].get(words[at], ()))
-                after.update(to for pattern, to in self.patterns[s] if pattern.fullmatch(words[at]))
-            states, at = self._closure(after), at + 1
-            accepted = {self.accepts[s] for s in states if s in self.accepts}
-            if accepted:
-                end = at
-                labels |= accepted
-        return end, labels
+    def passages(self, words: list[bytes]) -> Iterator[tuple[int, int, str]]:
+        """Start, end and label of accepted passages, in one pass over the words.
+
+        A state remembers where its passage began: at the first of several places, but in a replaceable region
+        at the last. A region ends with the passage that it helped to accept.
+        """
+        states: dict[int, int] = {}
+        for at, word in enumerate(words):
+            if self.openers is None or word in self.openers:
+                for s in self.start:
+                    states.setdefault(s, at)
+            if not states:
+                continue
+            after: dict[int, int] = {}
+            for s, began in states.items():
+                reached = list(self.words[s].get(word, ()))
+                reached += [to for pattern, to in self.patterns[s] if pattern.fullmatch(word)]
+                for to in self._closure(set(reached)) if reached else ():
+                    choose = max if to in self.loops else min
+                    after[to] = choose(after.get(to, began), began)
+            ended = set()
+            for s, began in after.items():
+                if s in self.accepts:
+                    if s not in self.loops:
+                        ended.add((self.accepts[s], began))
+                    yield began, at + 1, self.accepts[s]
+            states = {s: began for s, began in after.items() if (self.loops.get(s), began) not in ended} if ended else after
 
 
 def phrase_places(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -161,13 +172,10 @@ def scan_text(text: str, automaton: WordAutomaton, phrases: dict[str, list[bytes
             if found:
                 base.add(label)
                 covered.update(at + k for at in found for k in range(len(phrase)))
-    openers = there if automaton.openers is None else automaton.openers & there
-    if openers:
-        for at, word in enumerate(words):
-            if word in openers:
-                end, accepted = automaton.match(words, at)
-                labels |= accepted
-                covered.update(range(at, end))
+    if automaton.openers is None or automaton.openers & there:
+        for began, end, label in automaton.passages(words):
+            labels.add(label)
+            covered.update(range(began, end))
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)), len(covered) / max(1, len(words)))
 

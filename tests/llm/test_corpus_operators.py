@@ -374,7 +374,7 @@ def test_contamination_with_changed_names_and_case(spark):
 
 def test_license_templates_and_phrases(spark, rows):
     automaton = WordAutomaton({"x": ['made by <<beginOptional>>the<<endOptional>> <<var;match="[a-z]+">> corp']})
-    accepts = lambda text: automaton.match(split_words(text), 0)[1] == {"x"}
+    accepts = lambda text: {label for _, _, label in automaton.passages(split_words(text))} == {"x"}
     assert accepts("Made by the big blue Corp.") and accepts("made by acme corp")
     assert not accepts("made by corp") and not accepts("made for acme corp") and not accepts("made by 77 corp")
     texts = [None, "", "CC-BY cc by!", "General Public\nLicense. All rights reserved", "cc. By. the by cc",
@@ -384,3 +384,25 @@ def test_license_templates_and_phrases(spark, rows):
         (0, 0, None, None, ""), (0, 0, None, None, ""), (4, 2, 0, 2, "cc-by"), (6, 2, 0, 3, "gpl,reserved"),
         (5, 1, 0, 0, "cc-by"), (5, 0, None, None, "")]
     assert got[5].labels == "mit" and got[5].score == 1.0
+
+
+def test_replaceable_wording_of_any_length():
+    automaton = WordAutomaton({"c": ['copyright <<var;match="[0-9]{4}">> <<var;match=".+">> all rights reserved']})
+    holder = " ".join(f"name{i}" for i in range(500))
+    text = f"the copyright 1999 page copyright 2020 {holder} all rights reserved and more all rights reserved"
+    # The notice begins at the last opening and ends at the first closing words.
+    assert list(automaton.passages(split_words(text))) == [(4, 509, "c")]
+
+
+def test_license_templates_accept_what_patterns_over_the_whole_text_accept():
+    templates = {"x": ['a <<beginOptional>>b<<endOptional>> <<var;match="[bc]">> d'], "y": ['a b <<var;match=".+">> c'],
+                 "z": ['b <<beginOptional>>c d<<endOptional>> a <<var;match="d">>']}
+    patterns = {"x": r"\ba (b )?([bc] )+d\b", "y": r"\ba b (\w+ )+c\b", "z": r"\bb (c d )?a (d )*d\b"}
+    automaton, draw = WordAutomaton(templates), random.Random(3)
+    for _ in range(3000):
+        text = " ".join(draw.choices("abcd", k=draw.randrange(12)))
+        words = split_words(text)
+        found = list(automaton.passages(words))
+        assert {label for *_, label in found} == {label for label, p in patterns.items() if re.search(p, text)}
+        for began, end, label in found:
+            assert re.fullmatch(patterns[label], b" ".join(words[began:end]).decode())
