@@ -174,3 +174,17 @@ UNION ALL SELECT 'erp_px_cat_g1v2', (SELECT count(*) FROM erp_px_cat_g1v2), (SEL
 UNION ALL SELECT 'dim_customers', (SELECT count(*) FROM silver_customers), (SELECT count(*) FROM dim_customers)
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM silver_products WHERE prd_end_date IS NULL), (SELECT count(*) FROM dim_products)
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM silver_sales), (SELECT count(*) FROM fact_sales)"""
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return reports.customer_retention(_inputs.sales_fact(spark, base_dir))
+
+
+CUSTOMER_RETENTION_SQL = q.with_(q.FACT_SALES) + """SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, f.order_date) AS INTEGER) AS months_since,
+  any_value(c.cohort_customers) AS cohort_customers, count(DISTINCT f.customer_id) AS active_customers, count(DISTINCT f.order_number) AS orders
+FROM fact_sales f JOIN (
+  SELECT customer_id, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_customers FROM (
+    SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month FROM fact_sales
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)) c ON c.customer_id = f.customer_id
+WHERE f.order_date IS NOT NULL GROUP BY 1, 2"""

@@ -6,7 +6,7 @@ products or customers are reduced early.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators import valid_on_join
@@ -130,3 +130,35 @@ def products_bought_together(sales: DataFrame, block: int = ORDER_BLOCK) -> Data
             .join(F.broadcast(total))  # one row
             .select("product_a", "product_b", "orders",
                     (F.col("orders").cast("double") * F.col("total") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def _months_between(earlier: str, later: str) -> Column:
+    """Calendar months from one date's month to the other's."""
+    month = [12 * F.year(c) + F.month(c) for c in (earlier, later)]
+    return month[1] - month[0]
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Customers of each first-order month, and how many of them ordered in each later month."""
+    rows = (fact.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+            .select("customer_id", "order_number", F.trunc("order_date", "MM").alias("month")).distinct())
+    first = rows.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = rows.join(first, "customer_id").groupBy("cohort_month", _months_between("cohort_month", "month").alias("months_since")).agg(
+        F.count_distinct("customer_id").alias("active_customers"), F.count_distinct("order_number").alias("orders"))
+    # Every customer of a cohort ordered in its first month.
+    all_of_cohort = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", all_of_cohort.alias("cohort_customers"), "active_customers", "orders")
+
+
+def late_arrivals(sales: DataFrame) -> DataFrame:
+    """Per delivered file, how many cleaned order lines came in a later month than they were ordered, and what they are worth.
+
+    ``sales`` has ``file_name`` and ``received_at`` beside the cleaned columns; months are those of UTC.
+    """
+    arrived = sales.withColumn("arrived", F.to_utc_timestamp("received_at", F.current_timezone()))
+    months = arrived.withColumn("months", _months_between("sls_order_dt", "arrived"))
+    late = F.col("months") > 0
+    return months.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.count_if(late).alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("sls_sales").cast("long"))), F.lit(0).cast("long")).alias("late_amount"),
+        F.max(F.when(late, F.col("months"))).alias("max_months_late"))
