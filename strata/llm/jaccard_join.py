@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,7 @@ from strata.llm.words import hash_words, scramble, shingle_sets
 from strata.operators.components import connected_components
 from strata.session import shared_dir
 
-#: Slots of the table of shingle frequencies as a power of two: 16 MB whatever the corpus.
-SLOT_BITS = 24
-#: Shingles counted by one task, on average.
+#: Shingles counted by one task, on average, and those of a block of documents.
 COUNTED_ROWS = 2_000_000
 #: Regions of up to so many different documents are joined inside one task.
 REGION_ROWS = 20_000
@@ -47,16 +46,20 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
-def _rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The part of a set, rare shingles first, of which similar sets share at least one.
+def _rarest(n: np.ndarray, owner: np.ndarray, shingle: np.ndarray, level: np.ndarray,
+            percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, shingle) of the part of each set, rare shingles first, of which similar sets share at least one.
 
-    Shingles that no other set has cannot be shared and are left out.
+    ``n`` holds the sizes of whole sets, the other arrays only shingles that some other set has too. The rest
+    cannot be shared, so a set with too many of its own has no similar one and drops out here.
     """
-    if not len(shingles):
-        return shingles
-    level = levels[shingles >> np.uint64(64 - SLOT_BITS)]
-    first = np.argsort(level, kind="stable")[:len(shingles) - _needed(len(shingles), percent) + 1]
-    return shingles[first[level[first] > 0]]
+    take = np.bincount(owner, minlength=len(n)) - _needed(n, percent) + 1
+    use = take[owner] > 0
+    owner, shingle, level = owner[use], shingle[use], level[use]
+    order = np.lexsort((shingle, level, owner))
+    owner = owner[order]
+    first = np.arange(len(owner)) - np.searchsorted(owner, owner) < take[owner]
+    return owner[first], shingle[order[first]]
 
 
 def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,87 +98,99 @@ def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
-def _rare_postings(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """(shingle, doc_id) for the rarest shingles of each document, and links found on the way.
+def _shared_shingles(docs: DataFrame, size: int, total: int) -> DataFrame:
+    """Blocks of documents with those of their shingles that more than one set holds, and how frequent they are.
 
-    Within a block of documents, a shingle is passed on once; the others that have it are linked to
-    that document right away (``shingle`` null, ``other`` set). So a shingle that most documents
-    hold leaves each task as one row per block.
+    All ``total`` shingles are counted. They travel as packed arrays, one per block and hash range, so a
+    range is counted in one task however frequent its shingles are. ``owners`` are places in the block's
+    ``ids``, ``levels`` are log2 of the number of sets. Ids and sizes of sets come with one range of the block.
     """
-    known = docs.sparkSession.sparkContext.broadcast(levels)
+    bits = min(16, max(4, (total // COUNTED_ROWS).bit_length()))
+    columns = "range long, block long, ids binary, sizes binary, owners binary, shingles binary, levels binary"
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[np.ndarray] = []
-        owners: list[int] = []
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids: list[int] = []
+        sets: list[np.ndarray] = []
         held = 0
         for doc, s in _sets(batches, size):
-            rare = _rarest(s, known.value, percent)
-            if len(rare):
-                keys.append(rare)
-                owners.append(doc)
-                held += len(rare)
-            if held > 1_000_000:
-                yield block(keys, owners)
-                keys, owners, held = [], [], 0
-        if keys:
-            yield block(keys, owners)
-
-    def block(keys: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
-        doc = np.repeat(np.array(owners, np.int64), [len(k) for k in keys])
-        shingle, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        pairs = np.stack([doc, doc[first][which]])
-        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-        n, m = len(shingle), pairs.shape[1]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([shingle.view(np.int64), np.zeros(m, np.int64)]), mask=np.arange(n + m) >= n),
-             pa.array(np.concatenate([doc[first], pairs[0]])),
-             pa.array(np.concatenate([np.zeros(n, np.int64), pairs[1]]), mask=np.arange(n + m) < n)],
-            names=["shingle", "doc_id", "other"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, doc_id long, other long")
-
+            ids.append(doc)
+            sets.append(s)
+            held += len(s)
+            if held > COUNTED_ROWS or len(ids) == 1 << 16:
+                yield block(number, ids, sets)
+                number, ids, sets, held = number + 1, [], [], 0
+        if ids:
+            yield block(number, ids, sets)
+
+    def block(number: int, ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        n = np.array([len(s) for s in sets], np.int64)
+        s = np.concatenate(sets)
+        place = (s >> np.uint64(64 - bits)).astype(np.uint16)
+        order = np.argsort(place, kind="stable")
+        cut = np.cumsum(np.bincount(place, minlength=1 << bits))[:-1]
+        owners = np.split(np.repeat(np.arange(len(n)).astype(np.uint16), n)[order], cut)
+        shingles = np.split((s >> np.uint64(32 - bits)).astype(np.uint32)[order], cut)
+        lists = [None] * (1 << bits)
+        lists[number % (1 << bits)] = (np.array(ids, np.int64).tobytes(), n.tobytes())
+        return pa.record_batch({
+            "range": pa.array(np.arange(1 << bits)), "block": pa.array(np.full(1 << bits, number)),
+            "ids": pa.array([x and x[0] for x in lists], pa.binary()),
+            "sizes": pa.array([x and x[1] for x in lists], pa.binary()),
+            "owners": pa.array([x.tobytes() for x in owners], pa.binary()),
+            "shingles": pa.array([x.tobytes() for x in shingles], pa.binary()),
+            "levels": pa.nulls(1 << bits, pa.binary())})
 
-def _shingle_levels(docs: DataFrame, size: int, total: int) -> np.ndarray:
-    """How frequent shingles are: log2 of the number of sets that hold one, by the top bits of its hash.
+    def count(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
+        # Sorted together with their places, equal shingles lie side by side.
+        s = np.concatenate(parts).astype(np.uint64) << np.uint64(32)
+        s += np.arange(len(s), dtype=np.uint64)
+        s.sort()
+        first = np.flatnonzero(np.diff(s >> np.uint64(32), prepend=np.uint64(1 << 32)))
+        n = np.diff(first, append=len(s))
+        levels = np.zeros(len(s), np.uint8)
+        levels[(s & np.uint64(0xFFFFFFFF)).astype(np.int64)] = np.repeat(np.log2(n).astype(np.uint8), n)
+        owners, shingles, kept = [], [], []
+        for part, owner, level in zip(parts, table["owners"].to_pylist(),
+                                      np.split(levels, np.cumsum([len(x) for x in parts])[:-1])):
+            shared = level > 0
+            owners.append(np.frombuffer(owner, np.uint16)[shared].tobytes())
+            shingles.append(part[shared].tobytes())
+            kept.append(level[shared].tobytes())
+        return pa.table({"range": table["range"], "block": table["block"], "ids": table["ids"], "sizes": table["sizes"],
+                         "owners": pa.array(owners, pa.binary()), "shingles": pa.array(shingles, pa.binary()),
+                         "levels": pa.array(kept, pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(pack, columns).groupBy("range").applyInArrow(count, columns)
+
+
+def _rare_postings(docs: DataFrame, size: int, percent: int, total: int) -> DataFrame:
+    """(shingle, doc_id) for the rarest shared shingles of each document, and links found on the way.
 
-    All ``total`` shingles are counted. They travel as packed arrays, one per block and hash range, so a
-    range is counted in one task however frequent its shingles are. Shingles that share a slot get the
-    larger level, which changes the order in which they are looked at and no result.
+    Within a block of documents, a shingle is passed on once; the others that have it are linked to
+    that document right away (``shingle`` null, ``other`` set). So a shingle that most documents
+    hold leaves each task as one row per block.
     """
-    bits = min(SLOT_BITS - 4, max(4, (total // COUNTED_ROWS).bit_length()))
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        rows = 0
-        for _, s in _sets(batches, size):
-            held.append(s)
-            rows += len(s)
-            if rows > 2_000_000:
-                yield block(held)
-                held, rows = [], 0
-        if rows:
-            yield block(held)
-
-    def block(held: list[np.ndarray]) -> pa.RecordBatch:
-        s = np.sort(np.concatenate(held))
-        cut = np.searchsorted(s, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-        rest = (s >> np.uint64(32 - bits)).astype(np.uint32)
-        return pa.record_batch({"range": pa.array(np.arange(1 << bits)),
-                                "shingles": pa.array([part.tobytes() for part in np.split(rest, cut)], pa.binary())})
-
-    def count(table: pa.Table) -> pa.Table:
-        shingle, n = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]),
-                               return_counts=True)
-        levels = np.zeros(1 << (SLOT_BITS - bits), np.uint8)
-        np.maximum.at(levels, shingle[n > 1] >> np.uint32(32 - SLOT_BITS + bits), np.log2(n[n > 1]).astype(np.uint8))
-        return pa.table({"range": table["range"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+    def post(table: pa.Table) -> pa.Table:
+        def joined(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(x for x in table[column].to_pylist() if x), kind)
+
+        held = np.array([len(x) // 4 for x in table["shingles"].to_pylist()])
+        shingle = (np.repeat(table["range"].to_numpy(), held) << 32) + joined("shingles", np.uint32)
+        owner, shingle = _rarest(joined("sizes", np.int64), joined("owners", np.uint16).astype(np.int64), shingle,
+                                 joined("levels", np.uint8), percent)
+        doc = joined("ids", np.int64)[owner]
+        shingle, first, which = np.unique(shingle, return_index=True, return_inverse=True)
+        pairs = np.stack([doc, doc[first][which]])
+        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+        n, m = len(shingle), pairs.shape[1]
+        return pa.table({
+            "shingle": pa.array(np.concatenate([shingle, np.zeros(m, np.int64)]), mask=np.arange(n + m) >= n),
+            "doc_id": pa.array(np.concatenate([doc[first], pairs[0]])),
+            "other": pa.array(np.concatenate([np.zeros(n, np.int64), pairs[1]]), mask=np.arange(n + m) < n)})
 
-    counted = (docs.mapInArrow(pack, "range long, shingles binary").groupBy("range")
-               .applyInArrow(count, "range long, levels binary"))
-    out = np.zeros((1 << bits, 1 << (SLOT_BITS - bits)), np.uint8)
-    for row in counted.toLocalIterator():
-        out[row["range"]] = np.frombuffer(row["levels"], np.uint8)
-    return out.ravel()
+    return _shared_shingles(docs, size, total).groupBy("block").applyInArrow(post, "shingle long, doc_id long, other long")
 
 
 def _meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,7 +374,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75, size: int = 5,
     without_documents(texts, repeated).write.parquet(folder)
     texts = docs.sparkSession.read.parquet(folder)
     total = signatures.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    postings = _rare_postings(texts, size, percent, _shingle_levels(texts, size, total))
+    postings = _rare_postings(texts, size, percent, total)
     links = (postings.repartition(F.coalesce("shingle", "doc_id")).sortWithinPartitions("shingle")
              .mapInArrow(_meeting, "src long, dst long"))
     reachable = connected_components(None, links)

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from strata.llm.html_text import extract_main_text, main_text, parse_page
 from strata.llm.language_id import documents_in_a_language, has_letter, identify_languages, languages_of_documents, train_on
 from strata.llm.license_scan import WordAutomaton, scan_licenses, split_words
 from strata.llm.token_counts import WORD_END, PieceCounter, count_tokens
+from strata.llm.words import hash_words, shingle_sets
+from strata.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies string"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -89,6 +92,28 @@ def test_near_duplicates_of_nothing(empty):
     assert jaccard_join.near_duplicate_components(empty).count() == 0
 
 
+def test_one_shared_shingle_does_not_connect_near_duplicate_regions(spark, monkeypatch):
+    """Also where each text's own shingle has a hash close to that of a frequent one."""
+    def slots(texts):
+        return [int(s[0] >> np.uint64(40)) for words in hash_words(pa.array(texts)) for _, s in shingle_sets(words)]
+
+    frequent = [f"f{i} of the old town" for i in range(20_000)]
+    own = [f"w{i} b c d e" for i in range(20_000)]
+    by_slot = dict(zip(slots(frequent), frequent))
+    near = [(text, by_slot[slot]) for text, slot in zip(own, slots(own)) if slot in by_slot][:2]
+    texts = [f"{text} f" for text, _ in near] + [f"{k} {other}" for _, other in near for k in range(4)]
+    linked = []
+
+    def components(nodes, edges):
+        linked.extend(edges.collect())
+        return connected_components(nodes, edges)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", components)
+    got = jaccard_join.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(near) == 2 and all(r.component_id == r.doc_id for r in got.collect())
+    assert linked == []
+
+
 def test_region_join_matches_all_pairs():
     rng = np.random.default_rng(3)
     base = [rng.choice(4000, 60, replace=False) for _ in range(12)]
