@@ -171,7 +171,7 @@ class Level:
 
     def _parts(self, context: np.ndarray, word: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         part, local = self.layout.place(context, word)
-        order = np.argsort(part, kind="stable")
+        order = _order_of_parts(part)
         met, edges = np.unique(part[order], return_index=True)
         for p, at in zip(met.tolist(), np.split(order, edges[1:])):
             if p in self.first:
@@ -285,9 +285,16 @@ def _unpacked(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
+def _order_of_parts(part: np.ndarray) -> np.ndarray:
+    """Stable order of part numbers from -1 on; numpy sorts numbers of 16 bits in linear time."""
+    small = len(part) and part.max() < (1 << 16) - 1
+    return np.argsort((part + 1).astype(np.uint16) if small else part, kind="stable")
+
+
 def _add_up(part: np.ndarray, key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum ``n`` over equal (part, key), in their order."""
-    order = np.lexsort((key, part))
+    order = np.argsort(key)
+    order = order[_order_of_parts(part[order])]
     part, key = part[order], key[order]
     new = np.ones(len(key), bool)
     new[1:] = (part[1:] != part[:-1]) | (key[1:] != key[:-1])
@@ -335,7 +342,7 @@ def _write_level(folder: str, counted: DataFrame, layout: Layout, discount: floa
             key.append((np.cumsum(_unpacked(contexts, size).astype(np.int64)) << 32) + _unpacked(words, size))
             n.append(_unpacked(counts, size).astype(np.int64))
         key, n = np.concatenate(key), np.concatenate(n)
-        _, key, n = _add_up(np.zeros(len(key), np.int8), key, n)
+        _, key, n = _add_up(np.zeros(len(key), np.int64), key, n)
         context = key >> 32
         shared = part >= layout.ordinary  # one frequent context, whose other children are elsewhere
         kinds = np.bincount(context, minlength=1 if shared else layout.span)

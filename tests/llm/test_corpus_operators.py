@@ -135,6 +135,16 @@ def test_region_join_matches_all_pairs():
     assert region.label.tolist() == label
 
 
+@pytest.mark.parametrize("parts", [3, 65_535, 65_536, 200_000])
+def test_ngram_counts_add_up_in_order_of_parts(parts):
+    rng = np.random.default_rng(parts)
+    part, key = rng.integers(-1, parts, 5000), rng.integers(0, 3, 5000)
+    part[:2] = -1, parts - 1
+    expected = sorted(Counter(zip(part.tolist(), key.tolist())).items())
+    got = ngram_trie._add_up(part, key, np.ones(len(part), np.int64))
+    assert [((p, k), n) for p, k, n in zip(*(x.tolist() for x in got))] == expected
+
+
 def test_mix_meets_targets(docs, rows, empty):
     got = mixing.mix_sources(docs).collect()
     source = {i: s for i, _, _, s, _ in rows}
