@@ -8,7 +8,9 @@ documents. The join works on ever smaller regions of that space:
    corpus into regions that no link crosses.
 2. Inside a region, pivots create Voronoi cells. A document near a cell's border, within the window
    that the triangle inequality allows, is replicated to that cell. Cells are joined in the same
-   way until they are small, then directly.
+   way until they are small or divide no further, as with many copies of one text. There the most
+   typical copy connects most others; each of the rest is compared only with documents whose size and
+   rarest shared shingle allow a link.
 3. A region too large for one task is first measured against blocks of pivots by all tasks at once.
 
 Texts with equal shingle sets are joined once, through the smallest document id. No candidate is
@@ -214,34 +216,71 @@ def _meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Region:
-    """Shingle sets of one region with an index from shingle to documents."""
+    """Shingle sets of one region with an index from shingle to documents, small sets first."""
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
         self.percent = percent
         self.n = np.array([len(s) for s in sets], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.n)])
-        _, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        _, codes, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Rare shingles get small codes and come first in each set.
+        rank = np.empty(len(count), np.int64)
+        rank[np.argsort(count, kind="stable")] = np.arange(len(count))
         owner = np.repeat(np.arange(len(sets)), self.n)
-        order = np.argsort(self.codes, kind="stable")
-        self.owners = owner[order]
-        self.lists = np.concatenate([[0], np.cumsum(np.bincount(self.codes))])
+        self.codes = np.sort(owner * len(count) + rank[codes]) % len(count)
+        by_size = np.argsort(self.n, kind="stable")
+        self.sizes = self.n[by_size]
+        self.places = np.sort(self.codes * len(sets) + np.argsort(by_size)[owner])
+        self.owners = by_size[self.places % len(sets)]
+        self.lists = np.concatenate([[0], np.cumsum(np.sort(count))])
+        # How much of a set is common in the region: the text that others were copied from has most.
+        self.typical = np.add.reduceat(np.log(np.sort(count))[self.codes], self.starts[:-1]) / self.n
         self.label = np.arange(len(sets))
 
     def shared(self, pivot: int) -> np.ndarray:
         """Number of shingles that each document shares with the pivot."""
         codes = self.codes[self.starts[pivot]:self.starts[pivot + 1]]
-        begin, length = self.lists[codes], self.lists[codes + 1] - self.lists[codes]
-        at = np.repeat(begin - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-        return np.bincount(self.owners[at], minlength=len(self.n))
+        return np.bincount(self.owners[_ranges(self.lists[codes], self.lists[codes + 1])], minlength=len(self.n))
+
+    def candidates(self, doc: int) -> np.ndarray:
+        """Documents of other components that may be similar enough, by their sizes and the rarest shingle in common.
+
+        If that is the document's shingle number ``i``, rare ones first, at most ``n - i`` are in common, which
+        is enough only for sets up to a certain size.
+        """
+        codes = self.codes[self.starts[doc]:self.starts[doc + 1]]
+        n = len(codes)
+        largest = (100 + self.percent) * (n - np.arange(n)) // self.percent - n
+        low = np.searchsorted(self.sizes, _needed(n, self.percent))
+        high = np.maximum(low, np.searchsorted(self.sizes, largest, "right"))
+        codes, high = codes[high > low], high[high > low]
+        begin, end = np.searchsorted(self.places, [codes * len(self.n) + low, codes * len(self.n) + high])
+        found = np.zeros(len(self.n), bool)
+        found[self.owners[_ranges(begin, end)]] = True
+        return np.flatnonzero(found & (self.label != self.label[doc]))
+
+    def connect(self, doc: int, others: np.ndarray, common: np.ndarray) -> None:
+        """Join the components of the document and of those that share enough shingles with it."""
+        close = 100 * common >= self.percent * (self.n[others] + self.n[doc] - common)
+        labels = np.unique(np.append(self.label[others[close]], self.label[doc]))
+        if len(labels) > 1:
+            self.label[np.isin(self.label, labels)] = labels[0]
 
     def measure(self, pivot: int) -> np.ndarray:
         """Distances to the pivot; documents close enough join its component."""
         common = self.shared(pivot)
-        union = self.n + self.n[pivot] - common
-        close = np.unique(self.label[100 * common >= self.percent * union])
-        if len(close) > 1:
-            self.label[np.isin(self.label, close)] = close[0]
-        return 1 - common / union
+        self.connect(pivot, np.arange(len(self.n)), common)
+        return 1 - common / (self.n + self.n[pivot] - common)
+
+    def link(self, doc: int) -> None:
+        """Join the document's component with those of all documents close enough."""
+        others = self.candidates(doc)
+        if len(others):
+            inside = np.zeros(len(self.lists), bool)
+            inside[self.codes[self.starts[doc]:self.starts[doc + 1]]] = True
+            held = inside[self.codes[_ranges(self.starts[others], self.starts[others + 1])]]
+            common = np.add.reduceat(held, np.cumsum(self.n[others]) - self.n[others], dtype=np.int64)
+            self.connect(doc, others, common)
 
     def join(self, docs: np.ndarray) -> None:
         """Find all links among ``docs`` that connect documents not connected yet."""
@@ -257,15 +296,17 @@ class _Region:
                 for cell in cells:
                     self.join(cell)
                 return
-        # Measure one document after another, until the rest are all connected.
-        rest = docs
-        while len(rest) > 1:
-            labels, count = np.unique(self.label[rest], return_counts=True)
-            if len(labels) == 1:
-                return
-            outside = np.flatnonzero(self.label[rest] != labels[count.argmax()])[0]
-            self.measure(rest[outside])
-            rest = np.delete(rest, outside)
+        # The most typical document connects most copies of a text; only those outside its component need a look.
+        docs = docs[np.argsort(-self.typical[docs], kind="stable")]
+        for doc in docs:
+            if doc == docs[0] or self.label[doc] != self.label[docs[0]]:
+                self.link(doc)
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All places from each begin up to its end, one range after another."""
+    length = end - begin
+    return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
 def _join_region(percent: int, size: int):

@@ -135,6 +135,30 @@ def test_region_join_matches_all_pairs():
     assert region.label.tolist() == label
 
 
+def test_many_copies_of_one_text_are_not_all_compared(monkeypatch):
+    """Copies with too many edits to link are compared with few others, not with the whole region."""
+    rng = np.random.default_rng(5)
+    sets = []
+    for k in range(400):
+        edits = int(rng.integers(0, 90))
+        kept = rng.choice(400, 400 - edits, replace=False)
+        sets.append(np.append(kept, rng.integers(400, 20_000, edits + k % 3)).astype(np.uint64))
+    sets = [np.unique(s) for s in sets]
+    measured = []
+    measure = jaccard_join._Region.measure
+    monkeypatch.setattr(jaccard_join._Region, "measure", lambda self, pivot: measured.append(pivot) or measure(self, pivot))
+    region = jaccard_join._Region(sets, 75)
+    region.join(np.arange(len(sets)))
+    label = np.arange(len(sets))
+    plain = [set(s.tolist()) for s in sets]
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if label[a] != label[b] and 100 * len(plain[a] & plain[b]) >= 75 * len(plain[a] | plain[b]):
+            label[np.isin(label, [label[a], label[b]])] = min(label[a], label[b])
+    assert region.label.tolist() == label.tolist()
+    assert 50 < len(set(label.tolist())) < 350
+    assert len(measured) <= 16
+
+
 @pytest.mark.parametrize("parts", [3, 65_535, 65_536, 200_000])
 def test_ngram_counts_add_up_in_order_of_parts(parts):
     rng = np.random.default_rng(parts)
